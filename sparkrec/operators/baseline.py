@@ -19,6 +19,7 @@ class BaselineModel:
     mu: float
     user_bias: DataFrame   # user_id, b_u, n_u
     movie_bias: DataFrame  # movie_id, b_i, n_i
+    n: int = 0             # training rows behind mu
 
     def predict(self, pairs: DataFrame, cold_start: str = "fallback",
                 out: str = "prediction") -> DataFrame:
@@ -42,17 +43,13 @@ class BaselineModel:
         spark = self.user_bias.sparkSession
         glob = spark.range(1).select(
             F.lit("global").alias("side"), F.lit(None).cast("long").alias("id"),
-            F.lit(self.mu).alias("value"), F.lit(self._n).cast("long").alias("n_ratings"))
+            F.lit(self.mu).alias("value"), F.lit(self.n).cast("long").alias("n_ratings"))
         users = self.user_bias.select(F.lit("user").alias("side"), F.col("user_id").alias("id"),
                                       F.col("b_u").alias("value"), F.col("n_u").alias("n_ratings"))
         movies = self.movie_bias.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"),
                                         F.col("b_i").alias("value"), F.col("n_i").alias("n_ratings"))
         return glob.unionByName(users).unionByName(movies)
 
-    @property
-    def _n(self) -> int:
-        return getattr(self, "_n_ratings", 0)
-
 
 def fit_baseline(train: DataFrame) -> BaselineModel:
     """Fit the baseline on (user_id, movie_id, rating) rows.
@@ -65,9 +62,7 @@ def fit_baseline(train: DataFrame) -> BaselineModel:
                                          F.count(F.lit(1)).alias("n_u"))
     movies = train.groupBy("movie_id").agg((F.avg("rating") - F.lit(mu)).alias("b_i"),
                                            F.count(F.lit(1)).alias("n_i"))
-    model = BaselineModel(mu, users, movies)
-    object.__setattr__(model, "_n_ratings", int(row["n"]))
-    return model
+    return BaselineModel(mu, users, movies, int(row["n"]))
 
 
 def fit_baseline_by(train: DataFrame, by: list[str]) -> DataFrame:

@@ -1,0 +1,47 @@
+"""All pairs of rows inside a group, spread over tasks.
+
+Item-item similarity needs every pair of movies a user rated, and Kendall's
+tau every pair of a user's test ratings.  A self-join on the user would put a
+heavy user's h^2 pairs in one task.  Here a group of n rows is cut into
+``ceil(n / chunk_rows)`` chunks by a hash of the item; each pair of chunks is
+its own join key, so a heavy group's pairs are produced by many tasks while a
+normal group (one chunk) is joined once, without replication.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CHUNK_ROWS = 2048
+
+
+def pairs_within(df: DataFrame, group: str, item: str, values: Sequence[str],
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every unordered pair of distinct items inside each group, once.
+
+    Returns ``group, a, b`` with a < b and, for each value column v,
+    ``v_a`` and ``v_b`` taken from the rows of a and b.
+    """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / float(chunk_rows))).cast("int")
+    rows = (df.select(group, item, *values).join(sizes, group)
+              .withColumn("_s", chunks)
+              .withColumn("_c", F.pmod(F.xxhash64(F.lit("chunk"), F.col(item)), F.col("_s")).cast("int")))
+    # Left copy of a row in chunk c meets chunks c..s-1; right copy meets 0..c.
+    left = rows.select(group, F.col("_c").alias("_ca"),
+                       F.explode(F.sequence(F.col("_c"), F.col("_s") - 1)).alias("_cb"),
+                       F.col(item).alias("_x"), *[F.col(v).alias(f"_x_{v}") for v in values])
+    right = rows.select(group, F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_ca"),
+                        F.col("_c").alias("_cb"),
+                        F.col(item).alias("_y"), *[F.col(v).alias(f"_y_{v}") for v in values])
+    joined = left.join(right, [group, "_ca", "_cb"]).filter(
+        (F.col("_ca") < F.col("_cb")) | (F.col("_x") < F.col("_y")))
+    swap = F.col("_x") > F.col("_y")
+    out = [F.col(group), F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")]
+    for v in values:
+        out.append(F.when(swap, F.col(f"_y_{v}")).otherwise(F.col(f"_x_{v}")).alias(f"{v}_a"))
+        out.append(F.when(swap, F.col(f"_x_{v}")).otherwise(F.col(f"_y_{v}")).alias(f"{v}_b"))
+    return joined.select(*out)

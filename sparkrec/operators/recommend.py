@@ -1,13 +1,16 @@
-"""Top-k recommendation of unseen movies by the bias baseline.
+"""Top-k recommendation of unseen movies.
 
-Scoring every user against every movie is quadratic.  The baseline ranks
-movies the same way for every user (``mu + b_u`` is constant per user), so a
-user's k best unseen movies lie among the first ``k + h`` movies of one global
-order, ``h`` being the user's history size.  Candidates are therefore
-``sum(k + h_u)`` rows: linear in the ratings.
+Scoring every user against every movie is quadratic.  When a model's score
+splits as ``c_u + m(class_u, i)`` -- a per-user constant plus a movie term
+shared by a class of users -- every user of a class ranks movies the same
+way.  A user's k best unseen movies then lie among the first ``k + h`` movies
+of the class's order, ``h`` being the user's history size, so candidates are
+``sum(k + h_u)`` rows: linear in the ratings.  The bias baseline has a single
+class (``c_u = mu + b_u``, ``m = b_i``); a factor model whose user factors take
+few distinct values has one class per value.
 
 Scores are compared after rounding to 9 decimals and ties go to the smaller
-movie_id.  Rounding can reorder movies whose biases lie within 2e-9 of each
+movie_id.  Rounding can reorder movies whose terms lie within 2e-9 of each
 other, so each user's window is widened to every movie within that band of
 its boundary movie.  Movies beyond the band score strictly lower for the user
 than all movies in the window, which already holds k unseen ones.
@@ -18,52 +21,98 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.functions.expressions import round9
+from sparkrec.functions.expressions import round9, standin_dot
 from sparkrec.operators.baseline import BaselineModel, fit_baseline
 from sparkrec.operators.ranking import rank_within, top_k
 
-# Width of the rounding band, in units of 1e-9 of a bias.
+# Width of the rounding band, in units of 1e-9 of a movie term.
 _BAND = 3
 
 
+def top_k_unseen(user_terms: DataFrame, movie_terms: DataFrame, history: DataFrame,
+                 k: int) -> DataFrame:
+    """The k best movies per user, by ``c_u + m`` over the movies of the user's class.
+
+    ``user_terms``: user_id, cls, c_u, n_u (history rows among the candidates).
+    ``movie_terms``: cls, movie_id, m (one row per candidate movie and class).
+    ``history``: (user_id, movie_id) pairs that are excluded.
+    Returns user_id, rank, movie_id, score.
+    """
+    terms = movie_terms.withColumn("_rm", F.round("m", 9))
+    ranked = rank_within(terms, ["cls"], -F.col("_rm"), tiebreak=[F.col("movie_id").asc()],
+                         rank_col="_g")
+    ranked = ranked.withColumn("_fb", F.round(F.col("_rm") * 1e9).cast("long"))
+    sizes = ranked.groupBy("cls").agg(F.max("_g").alias("_M"))
+
+    who = (user_terms.join(sizes, "cls")
+                     .withColumn("_L", F.least(F.col("_M"), F.col("n_u") + k)))
+    boundary = who.join(ranked.select("cls", F.col("_g").alias("_L"), F.col("_fb").alias("_fbT")),
+                        ["cls", "_L"])
+    last_by_fb = ranked.groupBy("cls", "_fb").agg(F.max("_g").alias("_gmax"))
+    widened = (boundary.select("user_id", "cls", "_L",
+                               F.explode(F.sequence(F.col("_fbT") - _BAND, F.col("_fbT"))).alias("_fb"))
+                       .join(last_by_fb, ["cls", "_fb"])
+                       .groupBy("user_id", "cls")
+                       .agg(F.greatest(F.max("_L"), F.max("_gmax")).alias("_W")))
+
+    cands = (widened.join(who.select("user_id", "c_u"), "user_id")
+                    .select("user_id", "cls", "c_u",
+                            F.explode(F.sequence(F.lit(1).cast("long"), F.col("_W"))).alias("_g"))
+                    .join(ranked.select("cls", "_g", "movie_id", "m"), ["cls", "_g"])
+                    .join(history.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
+    scored = cands.withColumn("score", F.col("c_u") + F.col("m"))
+    best = top_k(scored, ["user_id"], [round9("score").desc(), F.col("movie_id").asc()], k)
+    return best.select("user_id", "rank", "movie_id", "score")
+
+
+def _who(model: BaselineModel, users: DataFrame | None, min_history: int) -> DataFrame:
+    who = model.user_bias.filter(F.col("n_u") >= min_history)
+    if users is not None:
+        who = who.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return who
+
+
 def baseline_top_k(history: DataFrame, k: int = 10, users: DataFrame | None = None,
                    min_history: int = 1, model: BaselineModel | None = None) -> DataFrame:
-    """The k best movies of ``history`` each user has not rated there.
+    """The k best movies of ``history`` each user has not rated there, by the baseline.
 
     ``history`` holds (user_id, movie_id, rating); the baseline is fitted on it
     unless ``model`` is given.  Candidates are every movie of ``history``.
     ``users`` (a user_id column) restricts who gets recommendations; users
-    need at least ``min_history`` rows.  Returns user_id, rank, movie_id, score.
+    need at least ``min_history`` rows.
     """
     model = model or fit_baseline(history)
     movies = (history.select("movie_id").distinct()
                      .join(model.movie_bias.select("movie_id", "b_i"), "movie_id", "left")
-                     .withColumn("b_i", F.coalesce("b_i", F.lit(0.0)))
-                     .withColumn("_rb", F.round("b_i", 9)))
-    ranked = rank_within(movies, [], -F.col("_rb"), tiebreak=[F.col("movie_id").asc()],
-                         rank_col="_g")
-    ranked = ranked.withColumn("_fb", F.round(F.col("_rb") * 1e9).cast("long")).persist()
-    n_movies = ranked.count()
+                     .select(F.lit(0).alias("cls"), "movie_id",
+                             F.coalesce("b_i", F.lit(0.0)).alias("m")))
+    who = _who(model, users, min_history).select(
+        "user_id", F.lit(0).alias("cls"), (F.lit(model.mu) + F.col("b_u")).alias("c_u"), "n_u")
+    return top_k_unseen(who, movies, history, k)
 
-    who = model.user_bias.filter(F.col("n_u") >= min_history)
-    if users is not None:
-        who = who.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    who = who.withColumn("_L", F.least(F.lit(n_movies).cast("long"), F.col("n_u") + k))
-
-    # Widen each window over movies tied with its boundary movie under rounding.
-    boundary = who.join(ranked.select(F.col("_g").alias("_L"), F.col("_fb").alias("_fbT")), "_L")
-    last_by_fb = ranked.groupBy("_fb").agg(F.max("_g").alias("_gmax"))
-    widened = (boundary.select("user_id", "_L", F.explode(F.sequence(F.col("_fbT") - _BAND, F.col("_fbT")))
-                               .alias("_fb"))
-                       .join(last_by_fb, "_fb")
-                       .groupBy("user_id").agg(F.max("_gmax").alias("_W"), F.max("_L").alias("_L"))
-                       .select("user_id", F.greatest("_L", "_W").alias("_L")))
-
-    cands = (widened.join(who.select("user_id", "b_u"), "user_id")
-                    .select("user_id", "b_u", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_L")))
-                            .alias("_g"))
-                    .join(ranked.select("_g", "movie_id", "b_i"), "_g")
-                    .join(history.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
-    scored = cands.withColumn("score", F.lit(model.mu) + F.col("b_u") + F.col("b_i"))
-    best = top_k(scored, ["user_id"], [round9("score").desc(), F.col("movie_id").asc()], k)
-    return best.select("user_id", "rank", "movie_id", "score")
+
+# Stand-in factors repeat with the id modulo this number.
+STANDIN_PERIOD = 17
+
+
+def standin_top_k(history: DataFrame, k: int = 10, users: DataFrame | None = None,
+                  min_history: int = 1, model: BaselineModel | None = None,
+                  rank: int = 4) -> DataFrame:
+    """Top k by the baseline plus the fixed stand-in factor product.
+
+    The stand-in user factors depend only on ``user_id % 17``, so users fall
+    into 17 classes that share one movie order.
+    """
+    model = model or fit_baseline(history)
+    base = (history.select("movie_id").distinct()
+                   .join(model.movie_bias.select("movie_id", "b_i"), "movie_id", "left"))
+    movies = (base.select("movie_id", F.coalesce("b_i", F.lit(0.0)).alias("b_i"),
+                          F.array([F.lit(c) for c in range(-(STANDIN_PERIOD - 1), STANDIN_PERIOD)])
+                           .alias("_cls"))
+                  .select("movie_id", "b_i", F.explode("_cls").alias("cls"))
+                  .select("cls", "movie_id", (F.col("b_i") + standin_dot("cls", "movie_id", rank))
+                          .alias("m")))
+    who = _who(model, users, min_history).select(
+        "user_id", (F.col("user_id") % STANDIN_PERIOD).alias("cls"),
+        (F.lit(model.mu) + F.col("b_u")).alias("c_u"), "n_u")
+    return top_k_unseen(who, movies, history, k)
