@@ -4,6 +4,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("ratings", "movies", "genre_rows")
@@ -24,7 +25,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, np.generic):
         try:
             return v.item()
         except (ValueError, AttributeError):
@@ -37,7 +38,7 @@ def _norm(v):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
