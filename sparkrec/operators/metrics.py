@@ -233,3 +233,28 @@ def serendipity(tables: DataFrame) -> DataFrame:
     """Per user: chi-square of recommended against consumed counts over all clusters."""
     term = F.pow(F.col("recommended") - F.col("consumed"), 2) / F.col("consumed")
     return tables.groupBy("user_id").agg(F.sum(term).alias("chi2"))
+
+
+def model_comparison(preds: dict[str, DataFrame], train: DataFrame,
+                     segments: Sequence[tuple[str, str, str, int]] = SEGMENTS) -> DataFrame:
+    """A model-by-metric table: rmse, mse, bias, sd and segment rmse, predictions unclipped.
+
+    ``preds`` maps a model name to its test predictions.  They are unioned
+    with a ``model`` column and scored by one grouped aggregate, then turned
+    into ``model, metric, value`` rows.
+    """
+    tagged = None
+    for name, p in preds.items():
+        t = p.select("user_id", "movie_id", "rating", "prediction", F.lit(name).alias("model"))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    e = with_train_counts(tagged, train).withColumn("_e", F.col("prediction") - F.col("rating"))
+    aggs = [F.avg(F.col("_e") * F.col("_e")).alias("mse"), F.avg("_e").alias("bias"),
+            F.stddev_pop("_e").alias("sd")]
+    for name, count_col, op, bound in segments:
+        v = F.when(_segment_condition(count_col, op, bound), F.col("_e"))
+        aggs.append(F.sqrt(F.avg(v * v)).alias(name))
+    wide = e.groupBy("model").agg(*aggs).withColumn("rmse", F.sqrt("mse"))
+    names = ["rmse", "mse", "bias", "sd"] + [s[0] for s in segments]
+    cells = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
+                      for n in names])
+    return wide.select("model", F.explode(cells).alias("_c")).select("model", "_c.metric", "_c.value")
