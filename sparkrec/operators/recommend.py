@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sparkrec.functions.expressions import round9, standin_dot
 from sparkrec.operators.baseline import BaselineModel, fit_baseline
 from sparkrec.operators.ranking import rank_within, top_k
+from sparkrec.session import materialize
 
 # Width of the rounding band, in units of 1e-9 of a movie term.
 _BAND = 3
@@ -41,7 +42,10 @@ def top_k_unseen(user_terms: DataFrame, movie_terms: DataFrame, history: DataFra
     terms = movie_terms.withColumn("_rm", F.round("m", 9))
     ranked = rank_within(terms, ["cls"], -F.col("_rm"), tiebreak=[F.col("movie_id").asc()],
                          rank_col="_g")
-    ranked = ranked.withColumn("_fb", F.round(F.col("_rm") * 1e9).cast("long"))
+    # The ranked movie list feeds three joins below; it is written once to the
+    # shared folder so its ranking plan runs once.
+    ranked = materialize(ranked.withColumn("_fb", F.round(F.col("_rm") * 1e9).cast("long")),
+                         "ranked_movies")
     sizes = ranked.groupBy("cls").agg(F.max("_g").alias("_M"))
 
     who = (user_terms.join(sizes, "cls")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.operators.ratings import fraction_holdout, latest_holdout, valid_ratings
+from sparkrec.session import materialize
 from sparkrec.sources.tables import read_ratings
 
 
@@ -13,11 +14,22 @@ def valid(spark: SparkSession, data_dir: str, with_time: bool = False) -> DataFr
     return valid_ratings(read_ratings(spark, data_dir), with_time=with_time)
 
 
+def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R written once to the shared folder, for jobs that read it several times."""
+    return materialize(valid(spark, data_dir), "valid_ratings")
+
+
 def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R with ``split``: each user's latest rating is test (users with >= 2 ratings)."""
-    return latest_holdout(valid(spark, data_dir, with_time=True)).drop("rated_at")
+    """R with ``split``: each user's latest rating is test (users with >= 2 ratings).
+
+    The split is written once to the shared folder: every job on it reads the
+    train and test sides several times.
+    """
+    split = latest_holdout(valid(spark, data_dir, with_time=True)).drop("rated_at")
+    return materialize(split, "holdout")
 
 
 def holdout20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R with ``split``: each user's latest fifth is test."""
-    return fraction_holdout(valid(spark, data_dir, with_time=True)).drop("rated_at")
+    """R with ``split``: each user's latest fifth is test, written once to the shared folder."""
+    split = fraction_holdout(valid(spark, data_dir, with_time=True)).drop("rated_at")
+    return materialize(split, "holdout20")

@@ -23,7 +23,6 @@ from sparkrec.operators.catalog import genre_clusters
 from sparkrec.operators.encoding import encode_ids
 from sparkrec.operators.ratings import train_test
 from sparkrec.plans.common import holdout
-from sparkrec.session import checkpoint_dir
 from sparkrec.sources.tables import read_genre_rows
 
 COLS = ["user_id", "movie_id", "rating"]
@@ -31,14 +30,8 @@ CLIP = (0.0, 5.0)
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Train and test sides of the latest-rating holdout, checkpointed once.
-
-    Every model below runs several jobs over them; the checkpoint in the
-    shared folder cuts the lineage back to the raw log.
-    """
-    checkpoint_dir(spark)
-    split = holdout(spark, data_dir).checkpoint()
-    train, test = train_test(split)
+    """Train and test sides of the latest-rating holdout (written once to the shared folder)."""
+    train, test = train_test(holdout(spark, data_dir))
     return train.select(*COLS), test.select(*COLS)
 
 

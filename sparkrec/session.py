@@ -60,3 +60,15 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    Used where a plan reads the same intermediate several times: it is
+    computed once, the lineage is cut (a lost executor re-reads the table
+    instead of recomputing it), and later scans stay columnar and pruned.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
