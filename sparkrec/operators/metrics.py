@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrec.functions.expressions import clip, round9
-from sparkrec.operators.pairs import pairs_within
+from sparkrec.functions.expressions import RATING_SCALE, clip, round9
 from sparkrec.operators.profile import check_element
 from sparkrec.operators.ranking import rank_within, top_k
 
@@ -121,19 +120,43 @@ def kendall_tau(preds: DataFrame) -> DataFrame:
     Users with at least two test rows count.  tau-b is (concordant -
     discordant) / sqrt(pairs untied in prediction * pairs untied in truth);
     when a factor is 0 it is undefined, counting 0 in ``mean_tau_zero`` and
-    skipped in ``mean_tau_skip``.  Pairs come from ``pairs_within``, so a
-    heavy user's pairs are spread over tasks.
+    skipped in ``mean_tau_skip``.
+
+    No pairs are formed.  Truth values lie on the half-star scale, so for
+    each row one running count per rating value, over the user's rows with
+    a smaller prediction, gives how many of them the row beats or loses to
+    in truth; ties are counted from the sizes of equal-value groups.  The
+    work per user is a sort of its test rows.
     """
-    p = pairs_within(preds.select("user_id", "movie_id", "prediction", "rating"),
-                     "user_id", "movie_id", ["prediction", "rating"])
-    dp = F.signum(F.col("prediction_a") - F.col("prediction_b"))
-    dt = F.signum(F.col("rating_a") - F.col("rating_b"))
-    per_user = p.groupBy("user_id").agg(
-        F.sum(dp * dt).alias("s"),
-        F.sum(F.when(dp != 0, 1).otherwise(0)).alias("up"),
-        F.sum(F.when(dt != 0, 1).otherwise(0)).alias("ut"))
-    tau = F.when((F.col("up") > 0) & (F.col("ut") > 0),
-                 F.col("s") / F.sqrt(F.col("up").cast("double") * F.col("ut").cast("double")))
+    rows = preds.select("user_id", "prediction", "rating")
+    upto = (Window.partitionBy("user_id").orderBy("prediction")
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    same_p = Window.partitionBy("user_id", "prediction")
+    same_t = Window.partitionBy("user_id", "rating")
+    one = F.lit(1)
+    cols = []
+    for i, v in enumerate(RATING_SCALE):
+        hit = F.when(F.col("rating") == v, one).otherwise(F.lit(0))
+        cols.append((F.sum(hit).over(upto) - F.sum(hit).over(same_p)).alias(f"_l{i}"))
+    counted = rows.select("user_id", "rating", *cols,
+                          F.count(one).over(same_p).alias("_gp"),
+                          F.count(one).over(same_t).alias("_gt"))
+    below = None
+    above = None
+    for i, v in enumerate(RATING_SCALE):
+        lo = F.when(F.col("rating") > v, F.col(f"_l{i}")).otherwise(F.lit(0))
+        hi = F.when(F.col("rating") < v, F.col(f"_l{i}")).otherwise(F.lit(0))
+        below = lo if below is None else below + lo
+        above = hi if above is None else above + hi
+    per_user = (counted.withColumn("_s", below - above)
+                       .groupBy("user_id")
+                       .agg(F.count(one).alias("_n"), F.sum("_s").alias("s"),
+                            F.sum((F.col("_gp") - 1).cast("double") / 2).alias("_tp"),
+                            F.sum((F.col("_gt") - 1).cast("double") / 2).alias("_tt"))
+                       .filter(F.col("_n") >= 2))
+    pairs = F.col("_n").cast("double") * (F.col("_n") - 1) / 2
+    up, ut = pairs - F.col("_tp"), pairs - F.col("_tt")
+    tau = F.when((up > 0) & (ut > 0), F.col("s") / F.sqrt(up * ut))
     t = per_user.withColumn("tau", tau)
     return t.agg(F.avg(F.coalesce("tau", F.lit(0.0))).alias("mean_tau_zero"),
                  F.avg("tau").alias("mean_tau_skip"),
