@@ -17,7 +17,7 @@ from sparkrec.operators import clustering as cl
 from sparkrec.operators import factors as fx
 from sparkrec.operators import membership as mb
 from sparkrec.operators import metrics as mt
-from sparkrec.operators import mf
+from sparkrec.operators import mf, svd
 from sparkrec.operators.baseline import fit_baseline
 from sparkrec.operators.catalog import genre_clusters
 from sparkrec.operators.encoding import encode_ids
@@ -59,6 +59,12 @@ def mf_embedding(spark: SparkSession, data_dir: str, rank: int = 10, epochs: int
     return movie_embedding(train, rank, epochs, seed=seed)
 
 
+def svd_embedding(spark: SparkSession, data_dir: str, rank: int = 20, seed: int = 0) -> DataFrame:
+    """Movie vectors U S of a rank-``rank`` truncated SVD of the zero-filled train matrix."""
+    train, _ = _sides(spark, data_dir)
+    return svd.truncated_svd(train, rank, seed=seed)
+
+
 def sparse_rows(train: DataFrame) -> DataFrame:
     """The movie-by-user rating matrix as (movie_id, user_idx, rating) entries."""
     return encode_ids(train).select("movie_id", "user_idx", "rating")
