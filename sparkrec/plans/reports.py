@@ -32,7 +32,7 @@ from sparkrec.operators.recommend import baseline_top_k
 from sparkrec.operators.sampling import sampled_dataset, small_dataset
 from sparkrec.plans.common import valid
 from sparkrec.plans.learned import kmeans_memf_predict
-from sparkrec.session import checkpoint_dir
+from sparkrec.session import checkpoint_dir, materialize
 from sparkrec.sources.tables import read_genre_rows
 
 COLS = ["user_id", "movie_id", "rating"]
@@ -54,6 +54,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _ranking_metrics(name: str, split_df: DataFrame, preds: DataFrame) -> DataFrame:
+    # Three metrics read the predictions: they are computed once and written.
+    preds = materialize(preds, f"predictions_{name}")
     err = mt.rmse(preds, CLIP).select("rmse")
     nd = mt.ndcg(split_df, preds).select("ndcg")
     cov = mt.catalog_coverage(preds, split_df).select("coverage")
@@ -65,7 +67,7 @@ def evaluate_kmeans_memf(spark: SparkSession, data_dir: str, n_rows: int = 11000
     """Baseline, a single factorization and the best k-means model on the sampled split."""
     checkpoint_dir(spark)
     data = sampled_dataset(valid(spark, data_dir), 3, n_rows, seed)
-    split_df = sp.split_sampled(data, seed).checkpoint()
+    split_df = materialize(sp.split_sampled(data, seed), "sampled_split")
     train, test = train_test(split_df)
     train, test = train.select(*COLS), test.select(*COLS)
     single = mf.fit_factor_model(fx.single_cluster(train), 15, 20, 0.02, seed)
@@ -97,7 +99,8 @@ def genre_memf_report(spark: SparkSession, data_dir: str, k: int = 20, n_users:
                       min_history: int = 20, epochs: int = 20, seed: int = 0) -> DataFrame:
     """Genre model: split, fit, score, recommend and diversity relative to the baseline."""
     checkpoint_dir(spark)
-    split_df = sp.stratified_split(valid(spark, data_dir), "movie_id", 0.2, seed).checkpoint()
+    split_df = materialize(sp.stratified_split(valid(spark, data_dir), "movie_id", 0.2, seed),
+                           "genre_split")
     train, test = train_test(split_df)
     train, test = train.select(*COLS), test.select(*COLS)
     clusters = genre_clusters(read_genre_rows(spark, data_dir))
@@ -140,7 +143,7 @@ def compare_small_models(spark: SparkSession, data_dir: str, seed: int = 0,
     """Reduce, split, tune MF rank and kNN size on train, then compare on the test side."""
     checkpoint_dir(spark)
     small = small_dataset(valid(spark, data_dir), seed=seed)
-    split_df = sp.split_small(small, seed).checkpoint()
+    split_df = materialize(sp.split_small(small, seed), "small_split")
     train, test = train_test(split_df)
     train, test = train.select(*COLS), test.select(*COLS)
 
@@ -160,6 +163,7 @@ def compare_small_models(spark: SparkSession, data_dir: str, seed: int = 0,
     }
     parts = []
     for name, p in preds.items():
+        p = materialize(p, f"predictions_{name}")
         parts += [_rows(name, mt.rmse(p), ["rmse"]),
                   _rows(name, mt.kendall_tau(p), ["mean_tau_zero"]),
                   _rows(name, mt.catalog_coverage(p, split_df), ["coverage"])]

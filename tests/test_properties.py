@@ -196,3 +196,29 @@ def test_stream_ingest_in_batches_with_restarts(spark, tmp_path):
     tables = st.StreamTables(base)
     assert_same(st.clean_table(spark, tables), duck(reference_sql.load("stream_ingest_ratings"), d))
     assert_same(st.movie_activity(spark, tables), duck(reference_sql.load("stream_movie_activity"), d))
+
+
+def test_truncated_svd_matches_dense(spark):
+    import numpy as np
+    from sparkrec.operators.svd import truncated_svd
+
+    # A made-up 9 x 7 rating matrix with empty cells and one all-empty user column.
+    rng = np.random.default_rng(5)
+    dense = np.where(rng.random((9, 7)) < 0.6, rng.integers(1, 11, (9, 7)) / 2.0, 0.0)
+    dense[:, 3] = 0.0
+    rows = [(int(m + 1), int(u + 1), float(dense[m, u]))
+            for m in range(9) for u in range(7) if dense[m, u] != 0.0]
+    entries = spark.createDataFrame(rows, "movie_id long, user_id long, rating double")
+    got = {r["movie_id"]: r["vector"] for r in truncated_svd(entries, rank=3, oversample=3,
+                                                              iterations=8).collect()}
+    present = sorted({m for m, _, _ in rows})
+    a = dense[[m - 1 for m in present]]
+    u, s, _ = np.linalg.svd(a, full_matrices=False)
+    want = u[:, :3] * s[:3]
+    for j in range(3):
+        col = want[:, j]
+        top = max(range(len(col)), key=lambda i: (abs(col[i]), -present[i]))
+        if col[top] < 0:
+            want[:, j] = -col
+    for i, m in enumerate(present):
+        assert np.allclose(got[m], want[i], atol=1e-6)
