@@ -12,8 +12,8 @@ task.  The operators here give the same exact positions in three steps:
    sum (a window over the small histogram) give every bucket's offset.
 3. Rows are numbered inside ``(group, bucket)`` and shifted by the offset.
 
-With a quota (``rank <= quota``), only rows of the one bucket per group that
-straddles the quota are numbered; the others are decided by their bucket.
+With a quota (``rank <= quota``), rows of buckets wholly inside or outside
+the quota are decided by their bucket's offsets.
 
 Top-k with a small constant k does not need this: ``top_k`` uses
 ``row_number`` under a filter, which Spark plans as a partial group limit
@@ -107,18 +107,21 @@ def flag_first(df: DataFrame, by: Sequence[str], key: Column,
     """Flag the first ``quota(n)`` rows of each group (n = the group's size).
 
     The order is as in ``rank_within``.  ``quota`` maps the group-size column
-    to the number of rows to select.  Only the rows of the bucket that
-    straddles the quota are numbered.  ``with_group_size`` keeps n as a column.
+    to the number of rows to select.  A bucket that lies wholly before or
+    after the quota is decided by its offsets; the row number inside the
+    bucket only matters for the one bucket that straddles it.  The input is
+    read once, so chained selections keep a linear plan.
+    ``with_group_size`` keeps n as a column.
     """
     cols = df.columns
     rows = _prepare(df, by, key, target_rows).withColumn(_Q, quota(F.col(_N)))
-    certain = (F.col(_CUM) <= F.col(_Q)) | (F.col(_BEFORE) >= F.col(_Q))
-    decided = rows.filter(certain).withColumn(flag_col, F.col(_CUM) <= F.col(_Q))
     w = Window.partitionBy(*(list(by) + [_B])).orderBy(*_order(tiebreak))
-    boundary = (rows.filter(~certain)
-                    .withColumn(flag_col, (F.col(_BEFORE) + F.row_number().over(w)) <= F.col(_Q)))
-    keep = cols + [flag_col] + ([F.col(_N).alias(with_group_size)] if with_group_size else [])
-    return decided.select(*keep).unionByName(boundary.select(*keep))
+    flag = (F.when(F.col(_CUM) <= F.col(_Q), F.lit(True))
+             .when(F.col(_BEFORE) >= F.col(_Q), F.lit(False))
+             .otherwise((F.col(_BEFORE) + F.row_number().over(w)) <= F.col(_Q)))
+    keep = cols + [flag.alias(flag_col)] + (
+        [F.col(_N).alias(with_group_size)] if with_group_size else [])
+    return rows.select(*keep)
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
