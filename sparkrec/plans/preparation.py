@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkrec.operators import encoding as enc
 from sparkrec.operators import sampling as smp
 from sparkrec.operators.catalog import genre_clusters
 from sparkrec.plans.common import valid
-from sparkrec.session import output_dir
+from sparkrec.session import materialize, output_dir
 from sparkrec.sources.tables import read_genre_rows, read_ratings, write_csv
 
 
@@ -24,9 +25,10 @@ def filter_most_active(spark: SparkSession, data_dir: str, element: str = "user_
 
 def reduce_ratings(spark: SparkSession, data_dir: str, n_items: int = 1600,
                    n_users: int = 100000) -> DataFrame:
-    out = smp.reduce_ratings(valid(spark, data_dir), n_items, n_users)
-    t = out.agg({"*": "count"}).first()[0]
-    print(f"reduce_ratings: {t} ratings remain")
+    out = materialize(smp.reduce_ratings(valid(spark, data_dir), n_items, n_users), "reduced_ratings")
+    row = out.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("u"),
+                  F.countDistinct("movie_id").alias("m")).first()
+    print(f"reduce_ratings: {row['n']} ratings, {row['u']} users and {row['m']} movies remain")
     return out
 
 
@@ -61,8 +63,10 @@ def prepare_small_ratings(spark: SparkSession, data_dir: str, n_movies: int = 16
     path = out_path or f"{output_dir(spark, 'prepare_small')}/ratings_small"
     write_csv(small, path)
     out = spark.read.csv(path, header=True, schema="user_id long, movie_id long, rating double")
-    row = out.agg({"*": "count", "user_id": "approx_count_distinct"}).first()
-    print(f"prepare_small_ratings: {row[0]} rows written to {path}")
+    row = out.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("u"),
+                  F.countDistinct("movie_id").alias("m")).first()
+    print(f"prepare_small_ratings: {row['n']} rows, {row['u']} users and {row['m']} movies "
+          f"written to {path}")
     return out
 
 
