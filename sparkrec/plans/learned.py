@@ -23,6 +23,7 @@ from sparkrec.operators.catalog import genre_clusters
 from sparkrec.operators.encoding import encode_ids
 from sparkrec.operators.ratings import train_test
 from sparkrec.plans.common import holdout
+from sparkrec.session import materialize
 from sparkrec.sources.tables import read_genre_rows
 
 COLS = ["user_id", "movie_id", "rating"]
@@ -180,7 +181,7 @@ def memf_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (4, 8, 12
     train, _ = _sides(spark, data_dir)
     inner = fraction_split(train, seed)
     itrain, itest = train_test(inner)
-    emb = movie_embedding(itrain, seed=seed).checkpoint()
+    emb = materialize(movie_embedding(itrain, seed=seed), "sweep_embedding")
     out = None
     for k in ks:
         for kp in k_primes:

@@ -112,7 +112,7 @@ def genre_memf_report(spark: SparkSession, data_dir: str, k: int = 20, n_users:
     preds = fx.blend(test, weights, model, train)
     base_preds = fit_baseline(train).predict(test)
 
-    users = _busy_users(train, n_users, min_history, seed).checkpoint()
+    users = materialize(_busy_users(train, n_users, min_history, seed), "busy_users")
     cands = _candidates(users, train).withColumn("rating", F.lit(None).cast("double"))
     scored = fx.blend(cands, weights, model, train)
     recs = top_k(scored, ["user_id"], [F.round("prediction", 9).desc(), F.col("movie_id").asc()], k)
