@@ -71,7 +71,7 @@ def cluster_biases(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     same three partial aggregates keyed by the cluster.
     """
     means = train.groupBy("cluster").agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n"))
-    mus = F.broadcast(means.select("cluster", "mu"))
+    mus = means.select("cluster", "mu")
 
     def side(key: str, bias: str, n: str) -> DataFrame:
         s = train.groupBy("cluster", key).agg(F.avg("rating").alias("_m"), F.count(F.lit(1)).alias(n))
@@ -105,7 +105,7 @@ def standin_model(train: DataFrame, numbers: DataFrame | None = None, rank: int
     """
     means, users, movies = cluster_biases(train)
     if numbers is not None:
-        num = F.broadcast(numbers.select("cluster", "c"))
+        num = numbers.select("cluster", "c")
         users, movies = users.join(num, "cluster"), movies.join(num, "cluster")
     else:
         users = users.withColumn("c", F.col("cluster").cast("long"))

@@ -25,13 +25,14 @@ def rarity_membership(clusters: DataFrame) -> DataFrame:
     """Weights exp(-size_g / max_size), normalized over the movie's genres.
 
     size_g is the genre's distinct movie count.  The size table has one row
-    per genre, a small vocabulary, and is joined back by a broadcast.
+    per genre; adaptive execution broadcasts it when its measured size is
+    small and keeps a shuffle join otherwise.
     """
     c = clusters.select("movie_id", "cluster").distinct()
     sizes = c.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
     sizes = sizes.withColumn("_max", F.max("_size").over(Window.partitionBy()))
     raw = F.exp(-F.col("_size").cast("double") / F.col("_max").cast("double"))
-    scored = c.join(F.broadcast(sizes), "cluster").withColumn("_s", raw)
+    scored = c.join(sizes, "cluster").withColumn("_s", raw)
     total = F.sum("_s").over(Window.partitionBy("movie_id"))
     return scored.select("movie_id", "cluster", (F.col("_s") / total).alias("weight"))
 
