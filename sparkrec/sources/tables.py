@@ -94,8 +94,10 @@ def load_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a DataFrame as headed CSV, quoting strings that need it."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    """Write a DataFrame as headed CSV, quoting strings that need it and keeping their spaces."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
     return path
 
 
