@@ -222,3 +222,38 @@ def test_truncated_svd_matches_dense(spark):
             want[:, j] = -col
     for i, m in enumerate(present):
         assert np.allclose(got[m], want[i], atol=1e-6)
+
+
+def test_factorization_beats_baseline_on_planted_taste(spark):
+    from sparkrec.operators import factors as fx
+    from sparkrec.operators import mf
+    from sparkrec.operators.baseline import fit_baseline
+    from sparkrec.operators import metrics as mt
+
+    # Made-up ratings with a planted rank-2 taste: user and movie biases plus a
+    # product of +-1 factors, rounded to half stars; every user rates 40 of 60 movies.
+    users, movies = 300, 60
+    ids = spark.range(users).withColumnRenamed("id", "user_id")
+    pairs = ids.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(39))).alias("_j"))
+    pairs = pairs.withColumn("movie_id", F.pmod(F.col("user_id") * 7 + F.col("_j") * 11, F.lit(movies)))
+
+    def sign(c, salt):
+        return F.when(F.pmod(F.xxhash64(F.lit(salt), F.col(c)), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+
+    raw = (F.lit(3.0) + F.pmod(F.col("user_id"), F.lit(3)) * 0.3 - F.pmod(F.col("movie_id"), F.lit(4)) * 0.2
+           + 0.8 * sign("user_id", "u1") * sign("movie_id", "m1")
+           + 0.6 * sign("user_id", "u2") * sign("movie_id", "m2"))
+    r = (pairs.dropDuplicates(["user_id", "movie_id"])
+              .select("user_id", "movie_id",
+                      F.least(F.lit(5.0), F.greatest(F.lit(0.5), F.round(raw * 2) / 2)).alias("rating")))
+    s = sp.stratified_split(r, "user_id", 0.2, seed=1)
+    train = s.filter("split = 'train'").drop("split")
+    test = s.filter("split = 'test'").drop("split")
+    base = fit_baseline(train)
+    model = mf.fit_factor_model(fx.single_cluster(train), 2, 15, 0.05, seed=1)
+    err = {
+        "mean": mt.rmse(test.withColumn("prediction", F.lit(base.mu))).first()["rmse"],
+        "baseline": mt.rmse(base.predict(test)).first()["rmse"],
+        "mf": mt.rmse(model.predict(test)).first()["rmse"],
+    }
+    assert err["mf"] < err["baseline"] < err["mean"], err
