@@ -1,8 +1,9 @@
 """All pairs of rows inside a group, spread over tasks.
 
 Item-item similarity needs every pair of movies a user rated.  A self-join
-on the user would put a heavy user's h^2 pairs in one task.  Here a group of n rows is cut into
-``ceil(n / chunk_rows)`` chunks by a hash of the item; each pair of chunks is
+on the user would put a heavy user's h^2 pairs in one task.  Here a group of
+n rows is cut into ``ceil(n / chunk_rows)`` chunks by a hash of the item;
+each pair of chunks is
 its own join key, so a heavy group's pairs are produced by many tasks while a
 normal group (one chunk) is joined once, without replication.
 """
