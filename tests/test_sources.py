@@ -30,3 +30,13 @@ def test_catalog_round_trip_keeps_quoted_titles(spark, tmp_path):
     write_csv(df, path)
     back = load_catalog_csv(spark, path).orderBy("movie_id").collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_valid_rating_scan_is_pruned_and_filtered(spark):
+    from sparkrec.plans import profiling
+    from tests.conftest import data_dir
+
+    plan = profiling.rating_totals(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(movie_id)" in plan and "In(rating" in plan
+    # Counting pairs needs no rating time: the scan reads three columns only.
+    assert "rated_at" not in plan
