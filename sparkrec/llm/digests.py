@@ -173,7 +173,7 @@ def digest_texts(docs: DataFrame, ranks: np.ndarray, texts: dict[str, str]) -> D
                        + [f"`{name}` binary" for name in texts.values()])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, column=len(others)):
+        for part in parts(batches, column=len(others), limit=1 << 20):
             columns = part.columns[:len(others)]
             for column in part.columns[len(others):]:
                 found = [digest((t or "").encode("utf-8", "surrogatepass"), ranks).tobytes()
