@@ -18,7 +18,6 @@ from sparkrec.operators import factors as fx
 from sparkrec.operators import membership as mb
 from sparkrec.operators import metrics as mt
 from sparkrec.operators import mf, svd
-from sparkrec.operators.baseline import fit_baseline
 from sparkrec.operators.catalog import genre_clusters
 from sparkrec.operators.encoding import encode_ids
 from sparkrec.operators.ratings import train_test
@@ -60,10 +59,10 @@ def mf_embedding(spark: SparkSession, data_dir: str, rank: int = 10, epochs: int
     return movie_embedding(train, rank, epochs, seed=seed)
 
 
-def svd_embedding(spark: SparkSession, data_dir: str, rank: int = 20, seed: int = 0) -> DataFrame:
+def svd_embedding(spark: SparkSession, data_dir: str, rank: int = 20) -> DataFrame:
     """Movie vectors U S of a rank-``rank`` truncated SVD of the zero-filled train matrix."""
     train, _ = _sides(spark, data_dir)
-    return svd.truncated_svd(train, rank, seed=seed)
+    return svd.truncated_svd(train, rank)
 
 
 def sparse_rows(train: DataFrame) -> DataFrame:
@@ -73,13 +72,32 @@ def sparse_rows(train: DataFrame) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 8, vectors: str = "mf",
                     seed: int = 0) -> DataFrame:
-    """Each movie's main k-means cluster and distance, on MF vectors or sparse rating rows."""
+    """Movies in k-means clusters: each movie's main cluster and distance, and the centroids.
+
+    ``vectors`` says what is clustered: "mf" or "svd" embeddings, or "sparse" rating rows.  A
+    centroid has a row without movie_id; its ``centroid`` maps dimensions (dense user indexes for
+    sparse rows) to values.
+    """
+    if vectors not in ("mf", "svd", "sparse"):
+        raise ValueError(f"unknown vectors: {vectors}")
     train, _ = _sides(spark, data_dir)
     if vectors == "sparse":
-        assign, _ = cl.kmeans_sparse(sparse_rows(train), k, seed)
-        return assign
-    assign, _ = cl.kmeans_dense(movie_embedding(train, seed=seed), k, seed)
-    return assign
+        assign, cents = cl.kmeans_sparse(sparse_rows(train), k, seed)
+        entries = cents.select("cluster", F.col("user_idx").cast("long").alias("dim"),
+                               F.col("value").cast("double").alias("value"))
+    else:
+        emb = movie_embedding(train, seed=seed) if vectors == "mf" else svd.truncated_svd(train)
+        assign, cents = cl.kmeans_dense(emb, k, seed)
+        entries = spark.createDataFrame(
+            [(c, i, v) for c, row in enumerate(cents) for i, v in enumerate(row)],
+            "cluster int, dim long, value double")
+    points = entries.groupBy("cluster").agg(
+        F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("centroid"))
+    movies = assign.select("cluster", "movie_id", "distance",
+                           F.lit(None).cast("map<bigint,double>").alias("centroid"))
+    return movies.unionByName(points.select(
+        F.col("cluster").cast("int"), F.lit(None).cast("long").alias("movie_id"),
+        F.lit(None).cast("double").alias("distance"), "centroid"))
 
 
 def cooccurrence_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -113,21 +131,33 @@ def cluster_models_fit(spark: SparkSession, data_dir: str, epochs: int = 20, reg
 
 def genre_memf(spark: SparkSession, data_dir: str, epochs: int = 20, reg: float = 0.02,
                seed: int = 0) -> DataFrame:
-    """Genre multi-entity model, uniform, rarity and co-occurrence forms plus cluster means only."""
+    """Genre multi-entity model, uniform, rarity and co-occurrence forms plus cluster means only.
+
+    The last form predicts the weighted mean of a movie's cluster means, without any bias.
+    """
     train, test = _sides(spark, data_dir)
     clusters = genre_clusters(read_genre_rows(spark, data_dir))
     cooc = (cl.cooccurrence_clusters(clusters, seed)
               .withColumn("cluster", F.col("cluster").cast("string")))
     forms = [("uniform", clusters, mb.uniform_membership(clusters), epochs),
              ("rarity", clusters, mb.rarity_membership(clusters), epochs),
-             ("cooccurrence", cooc.select("cluster", "movie_id"), cooc, epochs),
-             ("cluster_means", clusters, mb.uniform_membership(clusters), 0)]
+             ("cooccurrence", cooc.select("cluster", "movie_id"), cooc, epochs)]
     out = None
     for name, cs, weights, ep in forms:
         preds = _genre_model(train, test, cs, weights, ep, reg, seed)
         row = _score(name, preds)
         out = row if out is None else out.unionByName(row)
-    return out
+    return out.unionByName(_score("cluster_means", cluster_mean_predict(train, test, clusters)))
+
+
+def cluster_mean_predict(train: DataFrame, test: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Predict the mean over a movie's clusters of their mean train rating; without a rated
+    cluster, the mean of all train ratings."""
+    means = (train.join(clusters, "movie_id").groupBy("cluster").agg(F.avg("rating").alias("_m")))
+    by_movie = clusters.join(means, "cluster").groupBy("movie_id").agg(F.avg("_m").alias("_m"))
+    mu = train.agg(F.avg("rating").alias("_mu"))
+    return (test.join(by_movie, "movie_id", "left").crossJoin(F.broadcast(mu))
+                .select(*COLS, F.coalesce("_m", "_mu").alias("prediction")))
 
 
 # The k-means presets: name, k, k', fit_all, vectors.
@@ -143,21 +173,30 @@ def kmeans_memf_predict(train: DataFrame, test: DataFrame, k: int, k_prime: int,
                         vectors: str, penalty: float = 1.0, epochs: int = 15, reg: float = 0.02,
                         seed: int = 0, embedding: DataFrame | None = None) -> DataFrame:
     """Cluster movies by k-means, fit one factorization per cluster, blend by soft membership."""
+    dist = cluster_distances(train, k, vectors, seed, embedding)
+    membership = cl.membership_from_distances(dist, k_prime, penalty)
+    model = fit_memf(train, mb.training_clusters(membership, fit_all), epochs, reg, seed)
+    return fx.blend(test, membership, model, train, main_bias=not fit_all)
+
+
+def cluster_distances(train: DataFrame, k: int, vectors: str, seed: int = 0,
+                      embedding: DataFrame | None = None) -> DataFrame:
+    """Distance of each movie to each of k k-means centroids of its vectors."""
     if vectors == "sparse":
         rows = sparse_rows(train)
         _, cents = cl.kmeans_sparse(rows, k, seed)
-        dist = cl.sparse_distances(rows, cents)
-    else:
-        emb = embedding if embedding is not None else movie_embedding(train, seed=seed)
-        _, cents = cl.kmeans_dense(emb, k, seed)
-        dist = cl.dense_distances(emb, cents)
-    membership = cl.membership_from_distances(dist, k_prime, penalty)
-    where = mb.training_clusters(membership, fit_all)
+        return cl.sparse_distances(rows, cents)
+    emb = embedding if embedding is not None else movie_embedding(train, seed=seed)
+    _, cents = cl.kmeans_dense(emb, k, seed)
+    return cl.dense_distances(emb, cents)
+
+
+def fit_memf(train: DataFrame, where: DataFrame, epochs: int, reg: float, seed: int) -> fx.FactorModel:
+    """One factorization for each cluster of ``where``, ranks by the k-means rule."""
     tc = train.join(where, "movie_id").select("cluster", *COLS)
     ranks = (tc.groupBy("cluster").agg(F.countDistinct("movie_id").alias("_n"))
                .select("cluster", mb.kmeans_rank(F.col("_n")).alias("rank")))
-    model = mf.fit_factor_model(tc, ranks, epochs, reg, seed)
-    return fx.blend(test, membership, model, train, main_bias=not fit_all)
+    return mf.fit_factor_model(tc, ranks, epochs, reg, seed)
 
 
 def kmeans_memf(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -171,10 +210,13 @@ def kmeans_memf(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 
 def memf_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (4, 8, 12),
-               k_primes: Sequence[int] = (1, 3), penalties: Sequence[float] = (1.0,),
-               seed: int = 0) -> DataFrame:
+               k_primes: Sequence[int] = (1, 3), penalties: Sequence[float] = (0.5, 1.0, 2.0),
+               epochs: int = 15, reg: float = 0.02, seed: int = 0) -> DataFrame:
     """Holdout RMSE of the k-means model over (k, k', penalty), reusing one MF embedding.
 
+    The penalty changes the weights of a movie's clusters and not which ones it trains in, so
+    movies are clustered once per k and models are fitted once per (k, k').
+
     Tuning runs on a split of the training side, so the holdout's test side
     is never used to choose parameters.
     """
@@ -184,13 +226,17 @@ def memf_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (4, 8, 12
     emb = materialize(movie_embedding(itrain, seed=seed), "sweep_embedding")
     out = None
     for k in ks:
+        dist = materialize(cluster_distances(itrain, k, "mf", seed, emb), "sweep_distances")
         for kp in k_primes:
+            where = mb.training_clusters(cl.membership_from_distances(dist, kp, 1.0), True)
+            model = fit_memf(itrain, where, epochs, reg, seed)
             for pen in penalties:
-                preds = kmeans_memf_predict(itrain, itest, k, kp, True, "mf", pen, seed=seed,
-                                            embedding=emb)
+                weights = cl.membership_from_distances(dist, kp, pen)
+                preds = fx.blend(itest, weights, model, itrain)
                 row = (mt.rmse(preds, CLIP)
                        .select(F.lit(int(k)).alias("k"), F.lit(int(kp)).alias("k_prime"),
                                F.lit(float(pen)).alias("penalty"), "n", "rmse"))
+                row = materialize(row, "sweep_row")
                 out = row if out is None else out.unionByName(row)
     return out
 
@@ -200,7 +246,3 @@ def fraction_split(r: DataFrame, seed: int = 0, test_fraction: float = 0.2) -> D
     from sparkrec.operators.split import stratified_split
 
     return stratified_split(r.select(*COLS), "user_id", test_fraction, seed)
-
-
-def _baseline_preds(train: DataFrame, test: DataFrame) -> DataFrame:
-    return fit_baseline(train).predict(test)

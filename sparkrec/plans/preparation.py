@@ -10,7 +10,7 @@ from sparkrec.operators import sampling as smp
 from sparkrec.operators.catalog import genre_clusters
 from sparkrec.plans.common import valid
 from sparkrec.session import materialize, output_dir
-from sparkrec.sources.tables import read_genre_rows, read_ratings, write_csv
+from sparkrec.sources.tables import read_genre_rows, table_path, write_csv
 
 
 def activity_threshold(spark: SparkSession, data_dir: str, element: str = "user_id",
@@ -55,8 +55,8 @@ def prepare_small_ratings(spark: SparkSession, data_dir: str, n_movies: int = 16
                           n_active: int = 100000, n_users: int = 10000, seed: int = 0,
                           out_path: str | None = None) -> DataFrame:
     """Write the development set as headed CSV (ratings_small) and return it."""
-    raw = read_ratings(spark, data_dir)
-    missing = {"user_id", "movie_id", "rating"} - set(raw.columns)
+    found = spark.read.parquet(table_path(data_dir, "ratings")).columns
+    missing = {"user_id", "movie_id", "rating"} - set(found)
     if missing:
         raise ValueError(f"rating input lacks columns {sorted(missing)}")
     small = smp.small_dataset(valid(spark, data_dir), n_movies, n_active, n_users, seed)

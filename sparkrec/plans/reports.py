@@ -3,9 +3,9 @@
 * ``evaluate_kmeans_memf`` samples the log, splits it, embeds and clusters
   movies, fits one factorization per cluster and compares the blend with the
   baseline and a single factorization by RMSE, NDCG@10 and coverage.
-* ``genre_memf_report`` fits the genre model, scores it, recommends to a
-  sample of busy users and measures the diversity of those recommendations
-  against the baseline's.
+* ``genre_memf_report`` fits the genre model, scores it, recommends to all
+  busy users and measures the diversity of those recommendations against the
+  baseline's.
 * ``compare_small_models`` reduces the log to a development set, tunes the
   factorization and the neighbourhood size on the training side, and
   tabulates RMSE, Kendall's tau and coverage for the baseline, MF and kNN.
@@ -13,10 +13,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkrec.functions.expressions import seeded_hash
 from sparkrec.operators import factors as fx
 from sparkrec.operators import membership as mb
 from sparkrec.operators import metrics as mt
@@ -26,9 +25,7 @@ from sparkrec.operators import split as sp
 from sparkrec.operators import tuning as tn
 from sparkrec.operators.baseline import fit_baseline
 from sparkrec.operators.catalog import genre_clusters
-from sparkrec.operators.ranking import flag_first, top_k
 from sparkrec.operators.ratings import train_test
-from sparkrec.operators.recommend import baseline_top_k
 from sparkrec.operators.sampling import sampled_dataset, small_dataset
 from sparkrec.plans.common import valid
 from sparkrec.plans.learned import kmeans_memf_predict
@@ -79,25 +76,22 @@ def evaluate_kmeans_memf(spark: SparkSession, data_dir: str, n_rows: int = 11000
     return _union([_ranking_metrics(n, split_df, p) for n, p in preds.items()])
 
 
-def _busy_users(train: DataFrame, n_users: int, min_history: int, seed: int) -> DataFrame:
-    counts = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > min_history)
-    drawn = flag_first(counts.select("user_id"), [], seeded_hash(seed, "busy", "user_id"),
-                       lambda n: F.least(n, F.lit(int(n_users))), tiebreak=[F.col("user_id")],
-                       flag_col="_pick")
-    return drawn.filter("_pick").select("user_id")
+def _recommended(preds: DataFrame) -> DataFrame:
+    """The better half of each user's held-out movies, by prediction."""
+    by_user = Window.partitionBy("user_id")
+    best = by_user.orderBy(F.round("prediction", 9).desc(), "movie_id")
+    return (preds.withColumns({"_n": F.count(F.lit(1)).over(by_user), "_at": F.row_number().over(best)})
+                 .where("2 * _at <= _n + 1").select("user_id", "movie_id"))
 
 
-def _candidates(users: DataFrame, train: DataFrame) -> DataFrame:
-    """Every train movie each drawn user has not rated; the user sample is bounded by its size."""
-    ids = [r["user_id"] for r in users.collect()]
-    movies = train.select("movie_id").distinct()
-    pairs = movies.select(F.explode(F.array(*[F.lit(i) for i in ids])).alias("user_id"), "movie_id")
-    return pairs.join(train.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+def genre_memf_report(spark: SparkSession, data_dir: str, min_history: int = 20,
+                      epochs: int = 20, seed: int = 0) -> DataFrame:
+    """Genre model: split, fit, score, recommend and diversity relative to the baseline.
 
-
-def genre_memf_report(spark: SparkSession, data_dir: str, k: int = 20, n_users: int = 100,
-                      min_history: int = 20, epochs: int = 20, seed: int = 0) -> DataFrame:
-    """Genre model: split, fit, score, recommend and diversity relative to the baseline."""
+    Diversity covers every user with more than ``min_history`` train ratings and a held-out one.
+    Each model recommends the better half of the user's own held-out movies, so the work grows
+    with the ratings and not with users times movies.
+    """
     checkpoint_dir(spark)
     split_df = materialize(sp.stratified_split(valid(spark, data_dir), "movie_id", 0.2, seed),
                            "genre_split")
@@ -109,24 +103,22 @@ def genre_memf_report(spark: SparkSession, data_dir: str, k: int = 20, n_users:
     ranks = (clusters.groupBy("cluster").agg(F.countDistinct("movie_id").alias("_n"))
                      .select("cluster", mb.genre_rank(F.col("_n")).alias("rank")))
     model = mf.fit_factor_model(tc, ranks, epochs, 0.02, seed)
-    preds = fx.blend(test, weights, model, train)
-    base_preds = fit_baseline(train).predict(test)
-
-    users = materialize(_busy_users(train, n_users, min_history, seed), "busy_users")
-    cands = _candidates(users, train).withColumn("rating", F.lit(None).cast("double"))
-    scored = fx.blend(cands, weights, model, train)
-    recs = top_k(scored, ["user_id"], [F.round("prediction", 9).desc(), F.col("movie_id").asc()], k)
-    base_recs = baseline_top_k(train, k=k, users=users)
+    preds = materialize(fx.blend(test, weights, model, train), "genre_predictions")
+    base_preds = materialize(fit_baseline(train).predict(test), "baseline_predictions")
+
+    users = materialize(
+        train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_history)
+             .join(test, "user_id", "left_semi").select("user_id"), "busy_users")
+    recs, base_recs = (_recommended(p.join(users, "user_id", "left_semi")) for p in (preds, base_preds))
     consumed = train.join(users, "user_id", "left_semi")
 
     def chi(r: DataFrame) -> DataFrame:
         t = mt.serendipity(mt.contingency_tables(consumed, r, clusters, users))
         return t.agg(F.avg("chi2").alias("mean_chi2"))
 
-    memf_chi, base_chi = chi(recs), chi(base_recs)
-    m, b = memf_chi.first()["mean_chi2"], base_chi.first()["mean_chi2"]
-    ratio = m / b if m is not None and b else None
-    rel = spark.range(1).select(F.lit(ratio).cast("double").alias("relative_diversity"))
+    memf_chi, base_chi = (materialize(chi(r), "diversity") for r in (recs, base_recs))
+    rel = memf_chi.crossJoin(base_chi.select(F.col("mean_chi2").alias("base"))) \
+        .select(F.try_divide("mean_chi2", "base").alias("relative_diversity"))
     names = ["rmse", "bias", "sd"]
     return _union([
         _rows("genre_memf", mt.error_decomposition(preds, CLIP), names),

@@ -31,7 +31,7 @@ def split_sampled(spark: SparkSession, data_dir: str, seed: int = 0,
 
 
 def split_full(spark: SparkSession, data_dir: str, seed: int = 0,
-               multiplier: float = 6.0) -> DataFrame:
+               multiplier: float = 2.0) -> DataFrame:
     return sp.split_full(valid(spark, data_dir), seed, multiplier)
 
 

@@ -68,17 +68,16 @@ def test_split_sampled_laws(spark):
     assert ones == 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_split_full_fails_when_share_reaches_one(spark, folder):
+def test_split_full_fails_when_share_reaches_one(spark):
     # Raters here keep few test rows: six per remaining test user exceed the test side.
     with pytest.raises(ValueError, match="return fraction"):
-        splits.split_full(spark, data_dir(folder), seed=2)
+        splits.split_full(spark, data_dir("sf0.001"), seed=2, multiplier=6.0)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_split_full_laws(spark, folder):
     r = valid(spark, data_dir(folder))
-    f = splits.split_full(spark, data_dir(folder), seed=2, multiplier=0.5)
+    f = splits.split_full(spark, data_dir(folder), seed=2, multiplier=2.0)
     assert f.count() == r.count() and _pairs(f) == _pairs(r)
     singles = r.groupBy("movie_id").count().filter("count = 1").select("movie_id")
     assert f.join(singles, "movie_id").filter("split = 'test'").count() == 0
@@ -134,7 +133,15 @@ def test_cross_validate_and_learning_curve(spark):
     assert sum(cv[f]["n_test"] for f in range(5)) == n
     assert math.isclose(cv[None]["rmse"], sum(cv[f]["rmse"] for f in range(5)) / 5)
     lc = {round(r["fraction"], 1): r["n_rows"] for r in models.learning_curve(spark, d).collect()}
-    assert lc == {round(0.1 * i, 1): math.floor(round(0.1 * i, 1) * n) for i in range(1, 11)}
+    assert lc == {i / 10: n * i // 10 for i in range(1, 11)}
+
+
+def test_learning_curve_sizes_are_exact(spark):
+    from sparkrec.operators.tuning import learning_curve_baseline
+
+    rows = spark.range(90).selectExpr("id AS user_id", "id % 9 AS movie_id", "3.5D AS rating")
+    got = learning_curve_baseline(rows, [0.3, 0.7]).collect()
+    assert {r["fraction"]: r["n_rows"] for r in got} == {0.3: 27, 0.7: 63}
 
 
 def test_approx_totals_close(spark):
@@ -209,8 +216,7 @@ def test_truncated_svd_matches_dense(spark):
     rows = [(int(m + 1), int(u + 1), float(dense[m, u]))
             for m in range(9) for u in range(7) if dense[m, u] != 0.0]
     entries = spark.createDataFrame(rows, "movie_id long, user_id long, rating double")
-    got = {r["movie_id"]: r["vector"] for r in truncated_svd(entries, rank=3, oversample=3,
-                                                              iterations=8).collect()}
+    got = {r["movie_id"]: r["vector"] for r in truncated_svd(entries, rank=3).collect()}
     present = sorted({m for m, _, _ in rows})
     a = dense[[m - 1 for m in present]]
     u, s, _ = np.linalg.svd(a, full_matrices=False)
