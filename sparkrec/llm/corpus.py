@@ -64,9 +64,12 @@ def rated_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Toxic terms, from the labelled documents that are not held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    """Toxic terms, from a bounded sample of the labelled documents that are not held out.
+
+    The sampled labels are few by construction, so they go to the documents and not the reverse.
+    """
+    known = toxicity.sample_labels(labels.where(~held_out()).select("doc_id", "toxic"))
+    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
 
 
 def rated_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

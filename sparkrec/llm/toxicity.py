@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.batches import parts
+from sparkrec.session import materialize
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -49,12 +50,14 @@ def sentence_hits(text: str | None, lexicon: dict[str, int]) -> list[tuple[int,
     return found
 
 
-def _sample(labelled: DataFrame, most: int) -> DataFrame:
-    """At most about ``most`` labelled rows, by hash of their text."""
-    labelled = labelled.where("toxic IS NOT NULL")
-    share = min(1.0, most / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) \
-        .select(F.col("toxic").cast("long"), F.col("text").cast("string"))
+def sample_labels(labels: DataFrame, most: int = MAX_TRAINING_DOCS) -> DataFrame:
+    """About ``most`` rows of ``labels`` (``doc_id``, ``toxic``), or all if there are fewer.
+
+    The choice goes by hash of ``doc_id``.  Rows without a label are left out.
+    """
+    labels = labels.where("toxic IS NOT NULL")
+    share = min(1.0, most / max(1, labels.count()))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
 def _lexicon(sample: DataFrame) -> list[str]:
@@ -82,14 +85,15 @@ def _lexicon(sample: DataFrame) -> list[str]:
     return [r.term for r in best.select("term").collect()]
 
 
-def fit_toxicity(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> dict[str, float]:
+def fit_toxicity(labelled: DataFrame) -> dict[str, float]:
     """Weights of telling terms, learned from ``labelled`` (``text``, ``toxic`` 0 or 1).
 
-    At most about ``max_docs`` labelled rows are used.  The weight under the empty term is the
-    bias of a sentence.  Rows without a label are left out.  Without both labels there is
-    nothing to learn and no term.
+    The sentences with such a term are gathered to fit the weights, so bound the rows first, by
+    ``sample_labels``.  The weight under the empty term is the bias of a sentence.  Rows without
+    a label are left out.  Without both labels there is nothing to learn and no term.
     """
-    sample = _sample(labelled, max_docs)
+    sample = materialize(labelled.where("toxic IS NOT NULL").select(
+        F.col("toxic").cast("long"), F.col("text").cast("string")), "labelled")
     names = _lexicon(sample)
     lexicon = {t: i for i, t in enumerate(names)}
 
