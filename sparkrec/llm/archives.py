@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,7 +48,7 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
 
     A null payload counts as empty.  Rows that repeat both id and payload are one capture, and
     so are those with a null id and equal payloads.  Spark's own text writer makes the files, so
-    a lost task leaves no half archive behind, and balanced partitions bound the file size.
+    a lost task leaves no half archive behind.  Files are compressed, one for each partition.
     """
     rows = captures.select(F.col("capture_id").cast("long").alias("capture_id"), F.col("url").cast("string").alias("url"),
                            F.coalesce(F.col("payload").cast("string"), F.lit("")).alias("payload")) \
@@ -55,7 +56,7 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
     shared = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest") \
         .agg(F.max("capture_id").alias("first_id"), F.count("*").alias("n")).where("n > 1") \
         .select("digest", "first_id")
-    rows = rows.join(shared, "digest", "left").hint("rebalance")
+    rows = rows.join(shared, "digest", "left")
 
     def name(key: Column) -> Column:
         return F.concat(F.lit("urn:capture:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"),
@@ -78,7 +79,7 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
     metadata = _record("metadata", F.concat(own, F.lit(":metadata")), [uri, with_response],
                        _field("capture-id", F.col("capture_id").cast("string")))
     rows.select(F.concat_ws(RECORD_END, request, response, metadata)) \
-        .write.option("lineSep", RECORD_END).text(path)
+        .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, list[str]], str, bytes]]:
@@ -96,7 +97,7 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, list[str]], str, byte
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the uncompressed WARC files in folder ``path``, one row each.
+    """All records of the WARC files in folder ``path``, plain or gzip, one row each.
 
     A record's length comes from its header, so a payload may hold anything, also text that
     looks like a record.
@@ -111,10 +112,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
         for batch in batches:
             for content in batch.column(0):
+                data = content.as_buffer().to_pybytes()
+                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
                 rows = [(bare(one(f, "warc-record-id")), one(f, "warc-type"), one(f, "warc-target-uri"),
                          [bare(v) for v in f.get("warc-concurrent-to", [])], bare(one(f, "warc-refers-to")),
                          one(f, "warc-payload-digest"), header, block)
-                        for f, header, block in parse_records(content.as_buffer().to_pybytes())]
+                        for f, header, block in parse_records(data)]
                 for i in range(0, len(rows), 1000):
                     columns = zip(*rows[i:i + 1000])
                     types = [pa.string()] * 3 + [pa.list_(pa.string())] + [pa.string()] * 3 + [pa.binary()]
