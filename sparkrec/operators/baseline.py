@@ -63,22 +63,3 @@ def fit_baseline(train: DataFrame) -> BaselineModel:
     movies = train.groupBy("movie_id").agg((F.avg("rating") - F.lit(mu)).alias("b_i"),
                                            F.count(F.lit(1)).alias("n_i"))
     return BaselineModel(mu, users, movies, int(row["n"]))
-
-
-def fit_baseline_by(train: DataFrame, by: list[str]) -> DataFrame:
-    """One baseline per group (a cluster or a fold), as rows ``*by, side, id, value, n_ratings``.
-
-    All groups are fitted by the same three aggregates, keyed by the group.
-    """
-    glob = train.groupBy(*by).agg(F.avg("rating").alias("_mu"), F.count(F.lit(1)).alias("n_ratings"))
-    mus = glob.select(*by, "_mu")
-
-    def side(key: str, name: str) -> DataFrame:
-        s = train.groupBy(*by, key).agg(F.avg("rating").alias("_m"), F.count(F.lit(1)).alias("n_ratings"))
-        return (s.join(mus, by)
-                 .select(*by, F.lit(name).alias("side"), F.col(key).alias("id"),
-                         (F.col("_m") - F.col("_mu")).alias("value"), "n_ratings"))
-
-    g = glob.select(*by, F.lit("global").alias("side"), F.lit(None).cast("long").alias("id"),
-                    F.col("_mu").alias("value"), "n_ratings")
-    return g.unionByName(side("user_id", "user")).unionByName(side("movie_id", "movie"))

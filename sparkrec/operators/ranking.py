@@ -15,6 +15,10 @@ task.  The operators here give the same exact positions in three steps:
 With a quota (``rank <= quota``), rows of buckets wholly inside or outside
 the quota are decided by their bucket's offsets.
 
+A hashed key is spread evenly already: its leading bits are the bucket, so
+step 1 is left out, one histogram gives sizes and offsets, and rows meet on
+``(group, bucket)`` only, never on the group.
+
 Top-k with a small constant k does not need this: ``top_k`` uses
 ``row_number`` under a filter, which Spark plans as a partial group limit
 before the shuffle, so no task receives more than k rows per group and map
@@ -31,6 +35,8 @@ from pyspark.sql import functions as F
 # Rows a bucket aims to hold, and the most buckets a single group may use.
 TARGET_BUCKET_ROWS = 1 << 17
 MAX_BUCKETS = 1 << 20
+# Leading bits of a hashed key that name its bucket.
+HASH_BUCKET_BITS = 16
 
 _N, _KMIN, _KMAX, _B, _C, _CUM, _BEFORE, _K, _Q = (
     "_rk_n", "_rk_kmin", "_rk_kmax", "_rk_b", "_rk_c", "_rk_cum", "_rk_before", "_rk_key", "_rk_q")
@@ -80,6 +86,16 @@ def _prepare(df: DataFrame, by: Sequence[str], key: Column, target_rows: int) ->
     return _with_offsets(rows, by)
 
 
+def _prepare_hashed(df: DataFrame, by: Sequence[str], key: Column) -> DataFrame:
+    rows = df.withColumn(_K, key).withColumn(_B, F.shiftright(_K, 64 - HASH_BUCKET_BITS))
+    keys = list(by) + [_B]
+    group = Window.partitionBy(*by)
+    upto = group.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(_C))
+    hist = hist.withColumns({_CUM: F.sum(_C).over(upto), _N: F.sum(_C).over(group)})
+    return rows.join(hist.withColumn(_BEFORE, F.col(_CUM) - F.col(_C)), keys)
+
+
 def _order(tiebreak: Sequence[Column]) -> list[Column]:
     return [F.col(_K).asc_nulls_last()] + list(tiebreak)
 
@@ -103,7 +119,7 @@ def rank_within(df: DataFrame, by: Sequence[str], key: Column,
 def flag_first(df: DataFrame, by: Sequence[str], key: Column,
                quota: Callable[[Column], Column], tiebreak: Sequence[Column] = (),
                flag_col: str = "selected", with_group_size: str | None = None,
-               target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+               target_rows: int = TARGET_BUCKET_ROWS, hashed: bool = False) -> DataFrame:
     """Flag the first ``quota(n)`` rows of each group (n = the group's size).
 
     The order is as in ``rank_within``.  ``quota`` maps the group-size column
@@ -111,10 +127,12 @@ def flag_first(df: DataFrame, by: Sequence[str], key: Column,
     after the quota is decided by its offsets; the row number inside the
     bucket only matters for the one bucket that straddles it.  The input is
     read once, so chained selections keep a linear plan.
-    ``with_group_size`` keeps n as a column.
+    ``with_group_size`` keeps n as a column.  ``hashed`` says that ``key`` is a
+    64-bit hash.
     """
     cols = df.columns
-    rows = _prepare(df, by, key, target_rows).withColumn(_Q, quota(F.col(_N)))
+    rows = _prepare_hashed(df, by, key) if hashed else _prepare(df, by, key, target_rows)
+    rows = rows.withColumn(_Q, quota(F.col(_N)))
     w = Window.partitionBy(*(list(by) + [_B])).orderBy(*_order(tiebreak))
     flag = (F.when(F.col(_CUM) <= F.col(_Q), F.lit(True))
              .when(F.col(_BEFORE) >= F.col(_Q), F.lit(False))

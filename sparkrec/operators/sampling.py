@@ -76,7 +76,7 @@ def sample_entities(r: DataFrame, element: str = "user_id", size: int = 10000,
     ids = r.select(element).distinct()
     drawn = flag_first(ids, [], seeded_hash(seed, f"entity:{element}", element),
                        lambda n: F.least(n, F.lit(int(size))),
-                       tiebreak=[F.col(element)], flag_col="_pick")
+                       tiebreak=[F.col(element)], flag_col="_pick", hashed=True)
     chosen = drawn.filter("_pick").select(element)
     return r.join(chosen, element, "left_semi")
 
@@ -85,7 +85,8 @@ def sample_rows(r: DataFrame, n: int = 1100000, seed: int = 0, salt: str = "rows
     """Exactly min(n, rows) distinct rows drawn without replacement."""
     drawn = flag_first(r, [], seeded_hash(seed, salt, "user_id", "movie_id"),
                        lambda total: F.least(total, F.lit(int(n))),
-                       tiebreak=[F.col("user_id"), F.col("movie_id")], flag_col="_pick")
+                       tiebreak=[F.col("user_id"), F.col("movie_id")], flag_col="_pick",
+                       hashed=True)
     return drawn.filter("_pick").drop("_pick")
 
 
