@@ -218,6 +218,25 @@ def ndcg(split_df: DataFrame, preds: DataFrame, top: int = 10) -> DataFrame:
                 .withColumn("ndcg", F.try_divide(F.col("dcg"), F.col("ideal_dcg"))))
 
 
+def ranking_ndcg(preds: DataFrame, top: int = 10) -> DataFrame:
+    """One row: mean NDCG@top of each user's test rows in order of prediction, and n_users.
+
+    Gains come from the true ratings.  Users with at least two test rows count.
+    """
+    user = Window.partitionBy("user_id")
+    placed = preds.select(
+        "user_id", "rating", F.count(F.lit(1)).over(user).alias("_n"),
+        F.row_number().over(user.orderBy(round9("prediction").desc(), "movie_id")).alias("_at"),
+        F.row_number().over(user.orderBy(F.col("rating").desc())).alias("_best")).where("_n >= 2")
+
+    def dcg_at(place: str) -> Column:
+        gain = (F.pow(F.lit(2.0), F.col("rating")) - 1) / F.log2(F.col(place) + 1)
+        return F.sum(F.when(F.col(place) <= top, gain))
+
+    per_user = placed.groupBy("user_id").agg((dcg_at("_at") / dcg_at("_best")).alias("_ndcg"))
+    return per_user.agg(F.avg("_ndcg").alias("ndcg"), F.count(F.lit(1)).alias("n_users"))
+
+
 def catalog_coverage(preds: DataFrame, all_ratings: DataFrame, top: int = 10) -> DataFrame:
     """Share of all movies that reach some user's top ``top`` among the user's test movies."""
     best = top_k(preds, ["user_id"], [round9("prediction").desc(), F.col("movie_id").asc()], top)

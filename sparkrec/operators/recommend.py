@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.functions.expressions import round9, standin_dot
+from sparkrec.functions.expressions import NO_GENRES, round9, standin_dot
 from sparkrec.operators.baseline import BaselineModel, fit_baseline
+from sparkrec.operators.catalog import genre_names
 from sparkrec.operators.ranking import rank_within, top_k
 from sparkrec.session import materialize
 
@@ -120,3 +121,39 @@ def standin_top_k(history: DataFrame, k: int = 10, users: DataFrame | None = Non
         "user_id", (F.col("user_id") % STANDIN_PERIOD).alias("cls"),
         (F.lit(model.mu) + F.col("b_u")).alias("c_u"), "n_u")
     return top_k_unseen(who, movies, history, k)
+
+
+def genre_top_k(users: DataFrame, history: DataFrame, movies: DataFrame, k: int = 10,
+                max_history: int = 1) -> DataFrame:
+    """The k unseen movies whose genres are most like those of a user's few rated movies.
+
+    For ``users`` (user_id) with at most ``max_history`` rows of ``history``, none included.
+    Score: genres that the movie shares with the user's, over the genres that either has; 0 if
+    neither has any.  Order: score (rounded to 9 decimals), then more ratings, then movie_id.
+
+    Users with the same genres share one order, and so do movies: genre sets are compared with
+    genre sets, whose number follows the genre vocabulary and not the ratings.
+    """
+    need = k + max_history
+    listed = F.array_sort(F.filter(genre_names("genres"), lambda g: g != NO_GENRES))
+    items = (history.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+                    .join(movies.select("movie_id", listed.alias("_has")), "movie_id", "left")
+                    .withColumn("_has", F.coalesce("_has", F.array().cast("array<string>"))))
+    items = materialize(items, "rated_genres")
+    seen = history.join(users, "user_id", "left_semi").select("user_id", "movie_id")
+    profile = (users.join(seen.join(items, "movie_id"), "user_id", "left")
+                    .groupBy("user_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_has")))).alias("_want")))
+    profile = materialize(profile, "genre_profiles")
+
+    popular = [F.col("_n").desc(), F.col("movie_id").asc()]
+    best_of_set = top_k(items, ["_has"], popular, need, "_at")
+    common = F.size(F.array_intersect("_want", "_has"))
+    either = F.size(F.array_union("_want", "_has"))
+    score = F.when(either == 0, F.lit(0.0)).otherwise(common.cast("double") / either)
+    by_score = [round9("score").desc(), *popular]
+    sets = (profile.select("_want").distinct().crossJoin(best_of_set.where("_at = 1"))
+                   .withColumn("score", score))
+    sets = top_k(sets, ["_want"], by_score, need, "_at").select("_want", "_has", "score")
+    shortlist = top_k(sets.join(best_of_set.drop("_at"), "_has"), ["_want"], by_score, need, "_at")
+    fresh = (profile.join(shortlist, "_want").join(seen, ["user_id", "movie_id"], "left_anti"))
+    return top_k(fresh, ["user_id"], by_score, k).select("user_id", "rank", "movie_id", "score")

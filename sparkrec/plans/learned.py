@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrec.functions.expressions import clip
 from sparkrec.operators import clustering as cl
 from sparkrec.operators import factors as fx
 from sparkrec.operators import membership as mb
 from sparkrec.operators import metrics as mt
 from sparkrec.operators import mf, svd
+from sparkrec.operators.baseline import fit_baseline
 from sparkrec.operators.catalog import genre_clusters
 from sparkrec.operators.encoding import encode_ids
 from sparkrec.operators.ratings import train_test
@@ -65,6 +67,16 @@ def svd_embedding(spark: SparkSession, data_dir: str, rank: int = 20) -> DataFra
     return svd.truncated_svd(train, rank)
 
 
+def svd_embedding_exact(spark: SparkSession, data_dir: str, rank: int = 20) -> DataFrame:
+    """The same vectors as one row per component and movie, with the singular values."""
+    entries = svd_embedding(spark, data_dir, rank).select(
+        "movie_id", F.posexplode("vector").alias("_at", "value"))
+    entries = materialize(entries, "svd_entries")
+    sizes = entries.groupBy("_at").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("singular_value"))
+    return entries.join(sizes, "_at").select((F.col("_at") + 1).alias("component"), "movie_id",
+                                             "singular_value", "value")
+
+
 def sparse_rows(train: DataFrame) -> DataFrame:
     """The movie-by-user rating matrix as (movie_id, user_idx, rating) entries."""
     return encode_ids(train).select("movie_id", "user_idx", "rating")
@@ -214,31 +226,35 @@ def memf_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (4, 8, 12
                epochs: int = 15, reg: float = 0.02, seed: int = 0) -> DataFrame:
     """Holdout RMSE of the k-means model over (k, k', penalty), reusing one MF embedding.
 
-    The penalty changes the weights of a movie's clusters and not which ones it trains in, so
-    movies are clustered once per k and models are fitted once per (k, k').
+    The clusters of every (k, k') are fitted together, as independent clusters of one model, and
+    all points are scored in one plan.  The penalty only changes the weights of a movie's clusters.
 
     Tuning runs on a split of the training side, so the holdout's test side
     is never used to choose parameters.
     """
     train, _ = _sides(spark, data_dir)
-    inner = fraction_split(train, seed)
-    itrain, itest = train_test(inner)
+    itrain, itest = train_test(materialize(fraction_split(train, seed), "sweep_split"))
     emb = materialize(movie_embedding(itrain, seed=seed), "sweep_embedding")
-    out = None
+    dist = None
     for k in ks:
-        dist = materialize(cluster_distances(itrain, k, "mf", seed, emb), "sweep_distances")
-        for kp in k_primes:
-            where = mb.training_clusters(cl.membership_from_distances(dist, kp, 1.0), True)
-            model = fit_memf(itrain, where, epochs, reg, seed)
-            for pen in penalties:
-                weights = cl.membership_from_distances(dist, kp, pen)
-                preds = fx.blend(itest, weights, model, itrain)
-                row = (mt.rmse(preds, CLIP)
-                       .select(F.lit(int(k)).alias("k"), F.lit(int(kp)).alias("k_prime"),
-                               F.lit(float(pen)).alias("penalty"), "n", "rmse"))
-                row = materialize(row, "sweep_row")
-                out = row if out is None else out.unionByName(row)
-    return out
+        d = cluster_distances(itrain, k, "mf", seed, emb).select(F.lit(int(k)).alias("k"), "movie_id", "cluster", "d")
+        dist = d if dist is None else dist.unionByName(d)
+
+    rest = F.explode(F.array(*[F.struct(F.lit(int(kp)).alias("k_prime"), F.lit(float(pen)).alias("penalty"))
+                               for kp in k_primes for pen in penalties]))
+    point = ["k", "k_prime", "penalty"]
+    spread = dist.select("*", rest.alias("_p")).select("k", "_p.*", "movie_id", "cluster", "d")
+    weights = cl.membership_from_distances(spread, F.col("k_prime"), F.col("penalty"), [*point, "movie_id"])
+    weights = materialize(weights.withColumn("cluster", F.concat_ws("/", "k", "k_prime", "cluster")),
+                          "sweep_weights")
+    model = fit_memf(itrain, weights.select("movie_id", "cluster").distinct(), epochs, reg, seed)
+
+    scored = model.score(itest.select("user_id", "movie_id").join(weights, "movie_id"))
+    blended = scored.groupBy(*point, "user_id", "movie_id").agg(F.sum(F.col("weight") * F.col("_full")).alias("_blend"))
+    base = fit_baseline(itrain).predict(itest, out="_base")
+    error = clip(F.coalesce("_blend", "_base"), *CLIP) - F.col("rating")
+    return (base.join(weights.select(*point).distinct()).join(blended, [*point, "user_id", "movie_id"], "left")
+                .groupBy(*point).agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse")))
 
 
 def fraction_split(r: DataFrame, seed: int = 0, test_fraction: float = 0.2) -> DataFrame:
