@@ -22,7 +22,7 @@ FAMILIES = (
     ("boost", "boost software|bsl", "1 0"),
     ("bsd", "bsd|berkeley software distribution|new bsd|modified bsd|simplified bsd", "2 clause|3 clause|4 clause"),
     ("cc-by", "creative commons attribution|cc by", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "creative commons attribution noncommercial|cc-by-nc", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "creative commons attribution noncommercial|cc by nc", "1 0|2 0|2 5|3 0|4 0"),
     ("cc-by-sa", "creative commons attribution sharealike|cc by sa", "1 0|2 0|2 5|3 0|4 0"),
     ("cc0", "creative commons zero|cc0", "1 0"),
     ("cddl", "common development and distribution|cddl", "1 0|1 1"),
@@ -53,8 +53,9 @@ FAMILIES = (
     ("zpl", "zope public", "1 1|2 0|2 1"),
 )
 #: Forms of a notice in order of priority: form, confidence.  {n} is a name, {v} a version.
+#: "Licensed under" needs no word "license" after the name; "cc by" there is not the start of "cc by nc".
 VERSIONED_FORMS = (
-    (r"licensed under (?:the )?(?:terms of (?:the )?)?{n} licen[sc]e (?:version |v)?{v}", 1.0),
+    (r"licensed under (?:the |an? )?(?:terms of (?:the )?)?{n} (?:licen[sc]e )?(?:version |v)?{v}", 1.0),
     (r"spdx licen[sc]e identifier {n} {v}", 1.0),
     (r"{n} licen[sc]e (?:version |v)?{v}", 0.9),
     (r"licen[sc]e {n} {v}", 0.7),
@@ -63,6 +64,7 @@ PLAIN_FORMS = (
     (r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?{n} licen[sc]e", 0.9),
     (r"spdx licen[sc]e identifier {n}", 0.9),
     (r"{n} (?:style )?licen[sc]e", 0.7),
+    (r"licensed under (?:the )?(?:terms of (?:the )?)?{n}(?! (?:nc|nd|sa) )", 0.7),
 )
 #: Sentences of license texts that name no license: label, words.
 PASSAGES = (

@@ -190,6 +190,19 @@ def test_licenses(spark):
     assert len(licenses.build_signatures()) > 300
 
 
+@pytest.mark.parametrize(("text", "label", "confidence"), [
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc-4.0", 1.0),
+    ("Licensed under MPL 2.0", "mpl-2.0", 1.0),
+    ("licensed under the GPL, version 3", "gpl-3", 1.0),
+    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc-4.0", 1.0),
+    ("Licensed under CC BY-NC.", "cc-by-nc", 0.7),
+    ("under the CC BY-NC license", "cc-by-nc", 0.7),
+])
+def test_short_license_notices(text, label, confidence):
+    _, _, found = licenses.Scanner().scan(text)
+    assert [(d["label"], d["confidence"]) for d in found] == [(label, confidence)]
+
+
 def test_window_entropy_equals_direct_count():
     data = np.frombuffer(("abc " * 20 + "the rarest words stand out " * 5).encode(), np.uint8)
     got = digests.window_entropy(data)
