@@ -19,15 +19,22 @@ CAPITALS = "[A-Z]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Each rule's share (count, per count), the share up to which it votes good, if it ever does,
-#: and the share from which it votes bad.  Elsewhere it abstains.
+#: Each rule's share (count, per count), the share up to which it votes good, and the share from
+#: which it votes bad.  Between them it abstains.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.02, 0.1),
-    "repeated_lines": ("n_dup_lines", "n_lines", None, 0.3),
-    "repeated_words": ("n_repeat_words", "n_words", None, 0.3),
-    "word_length": ("word_chars", "n_words", None, 7.5),
-    "capitals": ("n_capitals", "word_chars", None, 0.3),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.1, 0.3),
+    "repeated_words": ("n_repeat_words", "n_words", 0.1, 0.3),
+    "word_length": ("word_chars", "n_words", 6.5, 7.5),
+    "capitals": ("n_capitals", "word_chars", 0.1, 0.3),
 }
+#: Rules whose good vote speaks for a text.  That of the others only says that one fault is absent,
+#: as it is from most bad texts too: it counts for the rule's accuracy alone.
+VOUCHING = frozenset({"symbols"})
+#: Bounds of the estimates.  The prior stays below every accuracy, so that one bad vote that no good
+#: vote answers is enough, however rare bad texts are.
+PRIOR_RANGE = (0.5, 0.85)
+ACCURACY_RANGE = (0.9, 0.97)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
           "n_capitals")
 
@@ -97,7 +104,7 @@ def votes() -> dict[str, Column]:
     """Each rule's vote on a measured text: 1 good, 0 bad, null where it abstains."""
     shares = {name: F.try_divide(F.col(part), F.col(whole))
               for name, (part, whole, _, _) in RULES.items()}
-    return {name: F.when(shares[name] >= bad, 0).when(shares[name] <= F.lit(good), 1)
+    return {name: F.when(shares[name] >= bad, 0).when(shares[name] <= good, 1)
             for name, (_, _, good, bad) in RULES.items()}
 
 
@@ -113,7 +120,7 @@ class LabelModel:
         odds = F.lit(math.log(self.prior / (1 - self.prior)))
         for name, vote in ballots.items():
             weight = math.log(self.accuracy[name] / (1 - self.accuracy[name]))
-            odds = odds + F.when(vote == 1, weight).when(vote == 0, -weight).otherwise(0.0)
+            odds = odds + F.when(vote == 1, weight if name in VOUCHING else 0.0).when(vote == 0, -weight).otherwise(0.0)
         return 1 / (1 + F.exp(-odds))
 
 
@@ -121,13 +128,16 @@ def fit_label_model(measured: DataFrame, rounds: int = 12) -> LabelModel:
     """Estimate the rules' accuracies from their agreement alone, by expectation-maximisation.
 
     Texts with equal votes count together, so each round reads at most 3 ** rules rows whatever
-    the corpus size.  A rule is never taken to be worse than chance, and at least half of the
-    texts are taken to be good: a text that no rule votes against stays good.
+    the corpus size.  At least half of the texts are taken to be good: a text that no rule votes
+    against stays good.
     """
+    def within(bounds: tuple[float, float], share: float) -> float:
+        return min(bounds[1], max(bounds[0], share))
+
     names = list(RULES)
     patterns = materialize(measured.select(*[v.alias(k) for k, v in votes().items()])
                            .groupBy(*names).count().coalesce(1), "votes")
-    model = LabelModel(0.8, dict.fromkeys(names, 0.8))
+    model = LabelModel(0.8, dict.fromkeys(names, 0.9))
     for _ in range(rounds):
         good = model.probability({k: F.col(k) for k in names})
         sums = [F.sum(F.col("count") * good).alias("good"), F.sum("count").alias("all")]
@@ -138,8 +148,8 @@ def fit_label_model(measured: DataFrame, rounds: int = 12) -> LabelModel:
         seen = {k: float(v or 0) for k, v in patterns.agg(*sums).first().asDict().items()}
         doubt = 0.001 * seen["all"] or 1.0
         model = LabelModel(
-            min(0.99, max(0.5, (seen["good"] + 0.8 * doubt) / (seen["all"] + doubt))),
-            {k: min(0.99, max(0.6, (seen[f"{k}_right"] + 0.8 * doubt) / (seen[f"{k}_votes"] + doubt)))
+            within(PRIOR_RANGE, (seen["good"] + 0.8 * doubt) / (seen["all"] + doubt)),
+            {k: within(ACCURACY_RANGE, (seen[f"{k}_right"] + 0.9 * doubt) / (seen[f"{k}_votes"] + doubt))
              for k in names})
     return model
 

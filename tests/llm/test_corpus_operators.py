@@ -63,6 +63,25 @@ def test_label_model_rejects_what_rules_agree_on(spark):
     assert quality.fit_label_model(measured.limit(0)).prior >= 0.5
 
 
+@pytest.mark.parametrize("junk", [1, 40])
+def test_label_model_rejects_rare_and_common_junk(spark, junk):
+    # Made-up texts: among 200, symbols alone give the junk away, in 0.5 % of them or in 20 %.
+    good = " ".join(f"word{i}" for i in range(80))
+    symbols = " ".join(f"word{i}#" for i in range(80))
+    rows = spark.createDataFrame([(i, symbols if i < junk else good) for i in range(200)], DOCS)
+    measured = quality.measure(rows)
+    model = quality.fit_label_model(measured)
+    kept = quality.judge(measured, model).where("kept").select("doc_id").collect()
+    assert {r.doc_id for r in kept} == set(range(junk, 200))
+    # No symbols, but every other rule votes bad: long words in capitals, a third of them repeated.
+    lines = [f"{'ABCDEFGH'[i % 8] * 9}{i} {'KLMNOPQR'[i % 8] * 9}{i} XXXXXXXXX{i}" for i in range(30)]
+    shouted = "\n".join(lines + lines[:3] * 5)
+    odd = quality.measure(spark.createDataFrame([(1, shouted)], DOCS))
+    assert odd.select(*[v.alias(k) for k, v in quality.votes().items()]).first() == (1, 0, 0, 0, 0)
+    verdict = quality.judge(odd, model).first()
+    assert not verdict.base_failed and not verdict.kept
+
+
 def test_toxicity_learns_and_locates(spark):
     # "zork" and "blarg" stand for offensive words.
     rng = random.Random(2)
