@@ -27,6 +27,16 @@ class Rule:
     version: int = 1
 
 
+#: What may stand between the lines of a key: white space, also escaped as in JSON, quotes, comment marks.
+_BREAK = r"""(?:\\[nr]?|[\s"',>#*+])*+"""
+#: A key from its BEGIN line over headers and base64 body to the END line.  If that is missing, the
+#: body ends with its last long run, and what is left of it on the next line.
+PRIVATE_KEY = (
+    rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_BREAK}[A-Z][A-Za-z-]*+: [^\s\\]++)*+"
+    r"""(?:[A-Za-z0-9/=\s\\"',>#*+]*+-----END [A-Z ]*PRIVATE KEY-----"""
+    rf"|(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"""(?:{_BREAK}[A-Za-z0-9+/]++(?:=++|(?=["'\\\r\n]|$)))?+)""")
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", group=2, least=6),
@@ -35,7 +45,7 @@ RULES = (
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}", hint="gh"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}", hint="xox"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hint="eyJ"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hint="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, hint="PRIVATE KEY-----", version=2),
 )
 
 LEDGER = ("blob_id string, scanned array<string>, "

@@ -161,13 +161,39 @@ def test_secrets_are_scanned_once_and_joined_to_all_paths(spark):
     assert found["c"] == found["d"] == []
     later = first.union(spark.createDataFrame([("e", "new text")], "path string, text string"))
     assert [r.blob_id for r in secrets.scan_unseen(later, ledger).collect()] == [hashlib.sha256(b"new text").hexdigest()]
-    newer = (*secrets.RULES[:-1], secrets.Rule("private_key", "x+", version=2))
-    assert {tuple(r.scanned) for r in secrets.scan_unseen(first, ledger, newer).collect()} == {("private_key@2",)}
+    newer = (*secrets.RULES[:-1], secrets.Rule("private_key", "x+", version=3))
+    assert {tuple(r.scanned) for r in secrets.scan_unseen(first, ledger, newer).collect()} == {("private_key@3",)}
     clean = secrets.join_findings(first, ledger).where("path = 'a'") \
         .select(secrets.redact(F.col("text"), F.col("findings"))).first()[0]
     assert clean == "é [secret]' [secret] token: abc secret=tok: abcdefgh [secret]"
 
 
+def test_private_keys_are_hidden_whole(spark):
+    # Made-up keys: random letters between the lines of a key file.
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123+/", k=64)) for _ in range(20)] + ["Qz7/x+9A=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]
+    whole = "\n".join([begin, *lines, end])
+    texts = {
+        "whole": f"Before. {whole}\nAfter it, text.",
+        "headers": "Before. " + "\n".join([begin, *headers, *lines, end]) + "\nAfter it, text.",
+        "windows": "Before. " + whole.replace("\n", "\r\n") + "\nAfter it, text.",
+        "escaped": "Before. " + whole.replace("\n", "\\n") + "\nAfter it, text.",
+        "one line": "Before. " + whole.replace("\n", " ") + "\nAfter it, text.",
+        "no end": "Before. " + "\n".join([begin, *lines]) + "\nAfter it, text.",
+        "two": f"Before. {begin}\n{lines[0]}\nMiddle part, text. {whole}\nAfter it, text.",
+        "cut": f"Before. {begin}\n{lines[0]}\n{lines[1][:9]}",
+        "long": "Before. " + "\n".join([begin, *lines[:-1] * 2000, lines[-1]]) + "\nAfter it, text.",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "name string, text string")
+    found = secrets.join_findings(rows, secrets.scan_unseen(rows))
+    clean = dict(found.select("name", secrets.redact(F.col("text"), F.col("findings"))).collect())
+    hidden = "Before. [secret]\nAfter it, text."
+    assert clean == dict.fromkeys(texts, hidden) | {
+        "two": "Before. [secret]\nMiddle part, text. [secret]\nAfter it, text.", "cut": "Before. [secret]"}
+
+
 def test_languages_of_mixed_text(spark):
     english = "the quick brown fox jumps over the lazy dog and then this one thinks about other things "
     german = "der schnelle braune fuchs springt über den faulen hund und dann denkt dieser über andere dinge nach "
