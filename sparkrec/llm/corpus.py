@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm import archives, language, licenses, near_duplicates, packing, quality, secrets
-from sparkrec.llm import token_ids, toxicity
+from sparkrec.llm import shingle_join, token_ids, toxicity
 from sparkrec.session import materialize, output_dir
 
 TOXIC_FROM = 0.3
@@ -142,3 +142,9 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of distinct shingles and the smallest id of its group of similar texts."""
+    docs = table(spark, data_dir, "documents").withColumnRenamed("doc_id", "row_id")
+    return shingle_join.link_similar(docs).withColumnRenamed("row_id", "doc_id")
