@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import archives, language, licenses, near_duplicates, packing, quality, secrets
+from sparkrec.llm import alignment, archives, language, licenses, near_duplicates, packing, quality, secrets
 from sparkrec.llm import shingle_join, token_ids, toxicity
 from sparkrec.session import materialize, output_dir
 
@@ -148,3 +148,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of distinct shingles and the smallest id of its group of similar texts."""
     docs = table(spark, data_dir, "documents").withColumnRenamed("doc_id", "row_id")
     return shingle_join.link_similar(docs).withColumnRenamed("row_id", "doc_id")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are."""
+    rated = alignment.rate_links(table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.json"),
+                                 vocabulary_path("piece_bpe_32k.model"))
+    return rated.withColumn("n_links", F.col("n_groups"))
