@@ -2,7 +2,8 @@
 
 Both tokenizers encode the whole text.  Where a token of each ends at the same byte, and the next
 token of each starts with a space, the text is cut into windows of about a word.  The same windows
-come up again and again, so each pair of id tuples is aligned once and remembered.
+come up again and again, so each pair of id tuples is aligned once in a block of texts, and all places
+that have it take over the result.
 
 Two tokens are linked if they end at the same byte.  One of them is then the end of the other, so the
 two vocabularies fix which pairs are possible: their number does not grow with the texts.
@@ -16,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,7 +26,9 @@ from sparkrec.llm.batches import parts
 from sparkrec.llm.byte_pairs import encode_texts, take_ragged, vocabulary
 from sparkrec.session import materialize
 
-MEMO_WINDOWS = 200_000
+BLOCK_BYTES = 2 << 20
+#: Added to ids of B to tell them from ids of A.
+OF_B = 1 << 24
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>"
 
 
@@ -61,7 +65,7 @@ def possible_links(a: list[bytes], b: list[bytes]) -> np.ndarray:
 
 
 class Aligner:
-    """Both vocabularies, and the windows that have been aligned."""
+    """Both vocabularies, and the pairs of their tokens that can be linked."""
 
     def __init__(self, ranks: str, model: bytes):
         self.vocab = vocabulary(ranks)
@@ -69,63 +73,56 @@ class Aligner:
         self.a = TokenTable(self.vocab.pieces.to_pylist())
         self.b = TokenTable(piece_bytes(self.model))
         self.possible = possible_links(self.a.pieces, self.b.pieces)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
-
-    def window(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
-        """Groups of ids between shared ends, as text, and the numbers of the linked pairs."""
-        _, in_a, in_b = np.intersect1d(np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b]),
-                                       assume_unique=True, return_indices=True)
-        names = a.astype(str).tolist(), b.astype(str).tolist()
-        groups, i, j = [], 0, 0
-        for m, n in zip((in_a + 1).tolist(), (in_b + 1).tolist()):
-            groups.append(f"{','.join(names[0][i:m])}|{','.join(names[1][j:n])}")
-            i, j = m, n
-        return ";".join(groups), np.searchsorted(self.possible, a[in_a] << 32 | b[in_b]).astype(np.int32)
-
-    def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, np.ndarray]]:
-        """Token counts, groups and links of each text; a text that does not come back has none."""
-        if len(self.known) > MEMO_WINDOWS:
-            self.forget()
+        self.names = TokenTable([f"{i}{mark}".encode() for i in range(max(len(self.a.pieces), len(self.b.pieces)))
+                                 for mark in ",|;"])
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, str, np.ndarray]]:
+        """Token counts, groups and links of each text; a text that its tokens do not spell has none."""
         spaced = [" " + t if t else "" for t in texts]
-        all_a = [ids.astype(np.int64) for ids in encode_texts(spaced, self.vocab)]
-        all_b = [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
-        for text, a, b in zip(spaced, all_a, all_b):
+        tokens = []
+        for text, a, b in zip(spaced, encode_texts(spaced, self.vocab), self.model.encode(texts, num_threads=1)):
+            a, b = a.astype(np.int64), np.array(b, np.int64)
             raw = text.encode("utf-8", "surrogatepass")
-            if not raw or self.a.join(a) != raw or self.b.join(b) != raw:
-                yield 0, 0, "", np.zeros(0, np.int32)
-                continue
-            which = self.windows(a, b, len(raw))
-            yield len(a), len(b), ";".join([self.groups[w] for w in which]), \
-                np.concatenate([self.links[w] for w in which])
-
-    def windows(self, a: np.ndarray, b: np.ndarray, size: int) -> list[int]:
-        """Numbers of the text's windows, aligned now where they are new."""
-        open_ = np.zeros((2, size), bool)
-        cuts = []
-        for k, (ids, table) in enumerate(((a, self.a), (b, self.b))):
-            starts = np.cumsum(table.size[ids]) - table.size[ids]
-            open_[k, starts[table.spaced[ids]]] = True
-            cuts.append(starts)
-        shared = np.flatnonzero(open_[0] & open_[1])
-        shared = np.unique(np.append(shared, 0))
-        at_a, at_b = ([*np.searchsorted(starts, shared).tolist(), len(starts)] for starts in cuts)
-        raw_a, raw_b = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
-        found = []
-        for i, m, j, n in zip(at_a, at_a[1:], at_b, at_b[1:]):
-            key = raw_a[4 * i:4 * m], raw_b[4 * j:4 * n]
-            number = self.known.get(key)
-            if number is None:
-                number = self.known[key] = len(self.groups)
-                groups, links = self.window(a[i:m], b[j:n])
-                self.groups.append(groups)
-                self.links.append(links)
-            found.append(number)
-        return found
+            tokens.append((a, b) if raw and self.a.join(a) == raw == self.b.join(b) else None)
+        found = self.groups([t for t in tokens if t]) if any(tokens) else iter(())
+        return [(len(t[0]), len(t[1]), *next(found)) if t else (0, 0, "", np.zeros(0, np.int32)) for t in tokens]
+
+    def groups(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[str, np.ndarray]]:
+        """Cut texts into windows, align each distinct one, and put each text together from them."""
+        a, b = (np.concatenate(side) for side in zip(*texts))
+        opens = [np.cumsum(t.size[ids]) - t.size[ids] for t, ids in ((self.a, a), (self.b, b))]
+        shared = np.intersect1d(opens[0][self.a.spaced[a]], opens[1][self.b.spaced[b]], assume_unique=True)
+        at_a, at_b = (np.append(np.searchsorted(o, shared), len(o)) for o in opens)
+        ids = np.empty(len(a) + len(b), np.int32)
+        ids[np.arange(len(a)) + np.repeat(at_b[:-1], np.diff(at_a))] = a
+        ids[np.arange(len(b)) + np.repeat(at_a[1:], np.diff(at_b))] = b + OF_B
+        windows = pa.Array.from_buffers(pa.binary(), len(shared), [
+            None, pa.py_buffer((4 * (at_a + at_b)).astype(np.int32)), pa.py_buffer(ids)]).dictionary_encode()
+        text, text_at, links, links_at = self.windows(windows.dictionary)
+        which = windows.indices.to_numpy()
+        text, text_sizes = take_ragged(text, text_at, which)
+        links, link_sizes = take_ragged(links, links_at, which)
+        text = text.tobytes()
+        first = np.searchsorted(at_a, np.cumsum([0, *[len(t[0]) for t in texts]]))
+        text_ends, link_ends = (np.append(0, np.cumsum(s))[first].tolist() for s in (text_sizes, link_sizes))
+        for k in range(len(texts)):
+            yield text[text_ends[k]:text_ends[k + 1] - 1].decode(), links[link_ends[k]:link_ends[k + 1]]
+
+    def windows(self, windows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Groups and links of each window (ids of A, then of B): flat texts and links, with their starts."""
+        edges = np.append(0, np.cumsum(pc.binary_length(windows).to_numpy() // 4))
+        ids = np.frombuffer(b"".join(windows.to_pylist()), np.int32)
+        of_b = ids >= OF_B
+        a, b = ids[~of_b].astype(np.int64), ids[of_b].astype(np.int64) - OF_B
+        end_a, end_b = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
+        last_a, last_b = (np.isin(x, y, assume_unique=True) for x, y in ((end_a, end_b), (end_b, end_a)))
+        from_a, from_b = (np.append(0, np.flatnonzero(x) + 1) for x in (last_a, last_b))
+        name = np.empty(len(ids), np.int64)
+        name[np.arange(len(a)) + from_b[np.cumsum(last_a) - last_a]] = 3 * a + last_a
+        name[np.arange(len(b)) + from_a[np.cumsum(last_b) - last_b + 1]] = 3 * b + 2 * last_b
+        text, sizes = take_ragged(self.names.flat, self.names.start, name)
+        links = np.searchsorted(self.possible, a[last_a] << 32 | b[last_b]).astype(np.int32)
+        return text, np.append(0, np.cumsum(sizes))[edges], links, np.append(0, np.cumsum(name % 3 == 2))[edges]
 
 
 @lru_cache(maxsize=1)
@@ -147,8 +144,8 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(ranks, model)
-        for part in parts(batches):
-            found = list(both.align([t or "" for t in part.column(1).to_pylist()]))
+        for part in parts(batches, limit=BLOCK_BYTES):
+            found = both.align([t or "" for t in part.column(1).to_pylist()])
             n_a, n_b, groups, links = zip(*found)
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
