@@ -93,10 +93,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "component_id")
 
 
-def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of the secrets in each document."""
+def found_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Counts and places of the secrets in each document.
+
+    ``ledger_dir`` keeps what has been scanned, for the next run; without it, all texts are scanned.
+    """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    ledger = materialize(secrets.scan_unseen(docs), "secret-ledger")
+    ledger = secrets.update_ledger(docs, ledger_dir or output_dir(spark, "secret-ledger"))
     found = secrets.join_findings(docs, ledger)
     base = [r.kind for r in secrets.RULES[:3]]
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.session import materialize
+from sparkrec.llm.columns import let
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -28,22 +28,13 @@ RULES = {
     "word_length": ("word_chars", "n_words", 6.5, 7.5),
     "capitals": ("n_capitals", "word_chars", 0.1, 0.3),
 }
-#: Rules whose good vote speaks for a text.  That of the others only says that one fault is absent,
-#: as it is from most bad texts too: it counts for the rule's accuracy alone.
-VOUCHING = frozenset({"symbols"})
-#: Bounds of the estimates.  The prior stays below every accuracy, so that one bad vote that no good
-#: vote answers is enough, however rare bad texts are.
-PRIOR_RANGE = (0.5, 0.85)
-ACCURACY_RANGE = (0.9, 0.97)
+#: What is believed before any text is seen: the share of good texts, and how often a rule that votes
+#: on a good or on a poor text calls it bad.  It weighs as much as ``BELIEF`` texts.
+PRIOR, BAD_IF_GOOD, BAD_IF_POOR, BELIEF = 0.8, 0.001, 0.3, 0.1
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
           "n_capitals")
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _covered(windows: Column, size: int) -> Column:
     """Places covered by the windows of ``size`` whose hash occurs twice or more.
 
@@ -66,11 +57,11 @@ def _repeated_words(words: Column, size: int = 3) -> Column:
         n = F.size(w) - size + 1
         hashes = F.slice(F.transform(w, lambda a, i: F.xxhash64(
             a, *[F.get(w, i + k) for k in range(1, size)])), 1, n)
-        return _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == n, 0).otherwise(
-            _let(F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("at")))),
+        return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == n, 0).otherwise(
+            let(F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("at")))),
                  lambda s: _covered(s, size))))
 
-    return F.when(F.size(words) <= size, 0).otherwise(_let(words, windows))
+    return F.when(F.size(words) <= size, 0).otherwise(let(words, windows))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -85,10 +76,10 @@ def measure(docs: DataFrame) -> DataFrame:
     bare = F.btrim(text, F.lit(BLANKS))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[ \t\n\x0B\f\r]+"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    counts = _let(words, lambda w: F.struct(
+    counts = let(words, lambda w: F.struct(
         F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
         _repeated_words(w).alias("n_repeat_words")))
-    line_counts = _let(lines, lambda x: F.struct(
+    line_counts = let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     found = {
         "n_words": counts["n_words"], "word_chars": counts["word_chars"],
@@ -108,59 +99,70 @@ def votes() -> dict[str, Column]:
             for name, (_, _, good, bad) in RULES.items()}
 
 
+def base_failed() -> Column:
+    """A text fails outright with fewer than 50 words, or if over half of them lie in repeated windows."""
+    return (F.col("n_words") < MIN_WORDS) \
+        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 @dataclass
 class LabelModel:
-    """The share of good texts, and how often each rule is right when it votes."""
+    """The share of good texts, and how often each rule's votes on good and on poor texts are bad."""
 
     prior: float
-    accuracy: dict[str, float]
+    bad_if_good: dict[str, float]
+    bad_if_poor: dict[str, float]
+
+    def weights(self) -> tuple[float, dict[str, tuple[float, float]]]:
+        """Log odds of a good text, and what each rule's bad and good vote add to them."""
+        pairs = {k: (g, self.bad_if_poor[k]) for k, g in self.bad_if_good.items()}
+        return math.log(self.prior / (1 - self.prior)), {
+            k: (math.log(g / p), math.log((1 - g) / (1 - p))) for k, (g, p) in pairs.items()}
 
     def probability(self, ballots: dict[str, Column]) -> Column:
-        """Posterior probability that a text is good, given its votes."""
-        odds = F.lit(math.log(self.prior / (1 - self.prior)))
+        """Posterior probability that a text is good, given its votes; an abstention adds nothing."""
+        odds, weights = self.weights()
+        total = F.lit(odds)
         for name, vote in ballots.items():
-            weight = math.log(self.accuracy[name] / (1 - self.accuracy[name]))
-            odds = odds + F.when(vote == 1, weight if name in VOUCHING else 0.0).when(vote == 0, -weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
+            bad, good = weights[name]
+            total = total + F.when(vote == 0, bad).when(vote == 1, good).otherwise(0.0)
+        return 1 / (1 + F.exp(-total))
 
 
-def fit_label_model(measured: DataFrame, rounds: int = 12) -> LabelModel:
-    """Estimate the rules' accuracies from their agreement alone, by expectation-maximisation.
+def fit_label_model(measured: DataFrame, rounds: int = 40) -> LabelModel:
+    """Estimate from the rules' agreement alone how good and poor texts are voted on.
 
-    Texts with equal votes count together, so each round reads at most 3 ** rules rows whatever
-    the corpus size.  At least half of the texts are taken to be good: a text that no rule votes
-    against stays good.
+    Expectation-maximisation over the texts that do not fail outright.  Texts with equal votes count
+    together: Spark counts them, and each round adds up at most 3 ** rules patterns.
     """
-    def within(bounds: tuple[float, float], share: float) -> float:
-        return min(bounds[1], max(bounds[0], share))
-
     names = list(RULES)
-    patterns = materialize(measured.select(*[v.alias(k) for k, v in votes().items()])
-                           .groupBy(*names).count().coalesce(1), "votes")
-    model = LabelModel(0.8, dict.fromkeys(names, 0.9))
+    patterns = [(r["count"], [r[k] for k in names]) for r in
+                measured.where(~base_failed()).select(*[v.alias(k) for k, v in votes().items()])
+                .groupBy(*names).count().collect()]
+    model = LabelModel(PRIOR, dict.fromkeys(names, BAD_IF_GOOD), dict.fromkeys(names, BAD_IF_POOR))
     for _ in range(rounds):
-        good = model.probability({k: F.col(k) for k in names})
-        sums = [F.sum(F.col("count") * good).alias("good"), F.sum("count").alias("all")]
-        for k in names:
-            right = F.when(F.col(k) == 1, good).when(F.col(k) == 0, 1 - good)
-            sums += [F.sum(F.col("count") * right).alias(f"{k}_right"),
-                     F.sum(F.when(F.col(k).isNotNull(), F.col("count"))).alias(f"{k}_votes")]
-        seen = {k: float(v or 0) for k, v in patterns.agg(*sums).first().asDict().items()}
-        doubt = 0.001 * seen["all"] or 1.0
+        odds, weights = model.weights()
+        good = []
+        for _, ballot in patterns:
+            total = odds + sum(weights[k][v] for k, v in zip(names, ballot) if v is not None)
+            good.append(1 / (1 + math.exp(-total)))
+
+        def share(rule: int, side: list[float], belief: float) -> float:
+            voted = [(n * q, b[rule]) for (n, b), q in zip(patterns, side) if b[rule] is not None]
+            return (sum(x for x, v in voted if v == 0) + BELIEF * belief) / (sum(x for x, _ in voted) + BELIEF)
+
+        poor = [1 - q for q in good]
         model = LabelModel(
-            within(PRIOR_RANGE, (seen["good"] + 0.8 * doubt) / (seen["all"] + doubt)),
-            {k: within(ACCURACY_RANGE, (seen[f"{k}_right"] + 0.9 * doubt) / (seen[f"{k}_votes"] + doubt))
-             for k in names})
+            (sum(n * q for (n, _), q in zip(patterns, good)) + BELIEF * PRIOR) / (sum(n for n, _ in patterns) + BELIEF),
+            {k: share(i, good, BAD_IF_GOOD) for i, k in enumerate(names)},
+            {k: share(i, poor, BAD_IF_POOR) for i, k in enumerate(names)})
     return model
 
 
 def judge(measured: DataFrame, model: LabelModel) -> DataFrame:
     """Add ``base_failed``, ``quality`` (posterior probability of a good text) and ``kept``.
 
-    A text fails outright if it has fewer than 50 words or if over half of its words lie in
-    repeated windows.  Others are kept if they are more likely good than not.
+    Texts that do not fail outright are kept if they are more likely good than not.
     """
-    failed = (F.col("n_words") < MIN_WORDS) \
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measured.withColumns({"base_failed": failed, "quality": model.probability(votes())}) \
+    return measured.withColumns({"base_failed": base_failed(), "quality": model.probability(votes())}) \
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))

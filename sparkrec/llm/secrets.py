@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkrec.llm.columns import chunks, let
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -82,8 +85,19 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         return F.struct(end.alias("at"), F.when(m["part"] >= rule.least, F.array_append(state["found"], found))
                         .otherwise(state["found"]).alias("found"))
 
-    spans = F.aggregate(matches, F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("found")),
-                        add, lambda s: s["found"])
+    def length(m):
+        return m["gap"] + F.coalesce(m["size"], F.lit(0))
+
+    def located(parts, lengths):
+        """Each chunk of matches is folded from the place where the chunks before it end."""
+        return F.flatten(F.transform(parts, lambda part, c: F.aggregate(
+            part, F.struct(F.aggregate(F.slice(lengths, 1, c), zero, lambda a, b: a + b).alias("at"),
+                           nothing.alias("found")), add, lambda s: s["found"])))
+
+    zero = F.lit(0).cast("long")
+    spans = let(chunks(matches), lambda parts: let(
+        F.transform(parts, lambda part: F.aggregate(part, zero, lambda at, m: at + length(m))),
+        lambda lengths: located(parts, lengths)))
     hit = text.rlike(rule.pattern)
     return F.when(text.contains(rule.hint) & hit if rule.hint else hit, spans).otherwise(nothing)
 
@@ -126,15 +140,49 @@ def join_findings(versions: DataFrame, ledger: DataFrame,
         .withColumn("findings", F.coalesce("findings", F.array()))
 
 
+def update_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger table at ``path`` lacks, append it there, and return the whole ledger.
+
+    The table is made if it is missing.  A later run with the same path scans only new contents and
+    changed rules.
+    """
+    spark = versions.sparkSession
+    try:
+        ledger = spark.read.schema(LEDGER).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan_unseen(versions, ledger, rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
-    """``text`` with each stretch that findings cover replaced by ``mark``."""
-    def cut(state, f):
-        fresh = f["start"] >= state["at"]
-        piece = F.substring(text, (state["at"] + 1).cast("int"), (f["start"] - state["at"]).cast("int"))
-        return F.struct(F.greatest(state["at"], f["end"]).alias("at"),
-                        F.when(fresh, F.array_append(state["parts"], F.concat(piece, F.lit(mark))))
-                        .otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(findings) == 0, text).otherwise(F.aggregate(findings, start, cut, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.lit(2**31 - 1)))))
+    """``text`` with each stretch that findings cover replaced by ``mark``.
+
+    ``findings`` are in order of their start.  A chunk of them cuts the stretch of text from where
+    the chunks before it end to where it ends itself.
+    """
+    def span(value: Column, start: Column, end: Column) -> Column:
+        return F.substring(value, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def cut(part: Column, origin: Column, stretch: Column) -> Column:
+        def step(state, f):
+            piece = F.concat(span(stretch, state["at"] - origin, f["start"] - origin), F.lit(mark))
+            return F.struct(F.greatest(state["at"], f["end"]).alias("at"), F.when(
+                f["start"] >= state["at"], F.array_append(state["parts"], piece)).otherwise(state["parts"]).alias("parts"))
+
+        first = F.struct(origin.alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(part, first, step, lambda s: F.array_join(s["parts"], ""))
+
+    def upto(ends: Column, count: Column) -> Column:
+        return F.coalesce(F.array_max(F.slice(ends, 1, count)), F.lit(0).cast("long"))
+
+    def whole(parts: Column, ends: Column) -> Column:
+        cleaned = F.transform(parts, lambda part, c: let(upto(ends, c), lambda origin: let(
+            span(text, origin, upto(ends, c + 1)), lambda stretch: cut(part, origin, stretch))))
+        return F.concat(F.array_join(cleaned, ""), span(text, F.array_max(ends), F.length(text).cast("long")))
+
+    return F.when(F.size(findings) == 0, text).otherwise(let(chunks(findings), lambda parts: let(
+        F.transform(parts, lambda part: F.array_max(F.transform(part, lambda f: f["end"]))),
+        lambda ends: whole(parts, ends))))

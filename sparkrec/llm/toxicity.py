@@ -23,7 +23,6 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 STEM_SIZES = (5, 6, 7)
 MAX_TRAINING_DOCS = 20_000
-MAX_TERMS = 2_000
 MIN_EVIDENCE = 15.0
 
 SCORE = ("struct<score: double, "
@@ -81,8 +80,7 @@ def _lexicon(sample: DataFrame) -> list[str]:
         .where(f"k >= 2 AND k > {share} * n")
     ratio = F.expr(f"2 * (k * ln(k / (n * {share})) + "
                    f"if(n > k, (n - k) * ln((n - k) / (n * {1 - share})), 0))")
-    best = counts.where(ratio >= MIN_EVIDENCE).orderBy(ratio.desc(), "term").limit(MAX_TERMS)
-    return [r.term for r in best.select("term").collect()]
+    return sorted(r.term for r in counts.where(ratio >= MIN_EVIDENCE).select("term").collect())
 
 
 def fit_toxicity(labelled: DataFrame) -> dict[str, float]:

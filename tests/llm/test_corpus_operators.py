@@ -82,6 +82,36 @@ def test_label_model_rejects_rare_and_common_junk(spark, junk):
     assert not verdict.base_failed and not verdict.kept
 
 
+def test_agreement_between_rules_changes_a_verdict(spark):
+    """Capitals count against a text where they go with symbols, not where they are just common."""
+    counts = ", ".join(f"{c} long" for c in quality.COUNTS)
+
+    def measured(symbols, capitals, times, chars=500):
+        row = dict.fromkeys(quality.COUNTS, 0) | {
+            "n_words": 100, "word_chars": chars, "n_lines": 9, "n_symbols": symbols, "n_capitals": capitals}
+        return [tuple(row[c] for c in quality.COUNTS)] * times
+
+    def verdict(*groups):
+        model = quality.fit_label_model(spark.createDataFrame(sum(groups, []), counts))
+        return quality.judge(spark.createDataFrame(measured(5, 300, 1), counts), model).first().kept
+
+    assert verdict(measured(0, 0, 500), measured(0, 300, 300), measured(50, 0, 100, chars=800))
+    assert not verdict(measured(0, 0, 800), measured(0, 300, 5), measured(50, 300, 100))
+
+
+def test_secrets_of_long_texts_and_the_kept_ledger(spark, tmp_path):
+    # Made-up credentials, in a text with thousands of them.
+    text = "é ".join(f"password={i:06d} and more" for i in range(6000))
+    rows = spark.createDataFrame([("a", text), ("b", "token: abcdef")], "path string, text string")
+    ledger = secrets.update_ledger(rows, str(tmp_path / "ledger"))
+    found = secrets.join_findings(rows, ledger)
+    got = {r.path: r for r in found.withColumn("clean", secrets.redact(F.col("text"), F.col("findings"))).collect()}
+    assert [(f.start, f.end) for f in got["a"].findings] == [m.span() for m in re.finditer(r"password=\d+", text)]
+    assert got["a"].clean == re.sub(r"password=\d+", "[secret]", text) and got["b"].clean == "[secret]"
+    more = rows.union(spark.createDataFrame([("c", "nothing")], rows.schema))
+    assert secrets.update_ledger(more, str(tmp_path / "ledger")).count() == ledger.count() + 1 == 3
+
+
 def test_toxicity_learns_and_locates(spark):
     # "zork" and "blarg" stand for offensive words.
     rng = random.Random(2)
