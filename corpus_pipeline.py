@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm import corpus, near_duplicates, packing, quality, secrets, toxicity
-from sparkrec.session import materialize
+from sparkrec.session import materialize, output_dir
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -37,10 +37,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows.join(kept, "row_id", "left_semi").select("document.*")
 
 
-def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret in the texts by a mark; all documents stay."""
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Replace every secret in the texts by a mark; all documents stay.
+
+    ``ledger_dir`` keeps what has been scanned, so that the next run scans only new texts.
+    """
     rows = _wrapped(docs)
-    found = secrets.join_findings(rows, materialize(secrets.scan_unseen(rows), "secret-ledger"))
+    found = secrets.join_findings(rows, secrets.update_ledger(rows, ledger_dir or output_dir(spark, "secret-ledger")))
     clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("findings")))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
