@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 BREAK = "\r\n"
 RECORD_END = BREAK * 2
+#: The kind of revisit that repeats an earlier payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
@@ -38,17 +41,22 @@ def _field(name: str, value: Column) -> Column:
                                F.lit(BREAK)), F.lit(""))
 
 
-def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0,
+                   date: datetime | None = None) -> None:
     """Write ``captures`` (``capture_id`` long, ``url``, ``payload`` strings) as WARC files.
 
+    ``date`` is the date of all records; without one it is the time of writing.
+
     Each capture is a transaction of three records: the request, the response and the metadata,
     which name the response in WARC-Concurrent-To.  Of captures with equal payloads of at least
     ``min_revisit_bytes`` bytes, the one with the largest id is a response; the others are
     revisit records that refer to it and hold no payload.  Smaller payloads are always responses.
 
     A null payload counts as empty.  Rows that repeat both id and payload are one capture, and
-    so are those with a null id and equal payloads.  Spark's own text writer makes the files, so
-    a lost task leaves no half archive behind.  Files are compressed, one for each partition.
+    so are those with a null id and equal payloads.  An empty table gives an archive without records;
+    other columns are left out.  A payload is one row's string and stays below 2 GB.  Spark's own text writer makes the files, so
+    a lost task leaves no half archive behind.  Files are compressed, one for each
+    partition.
     """
     rows = captures.select(F.col("capture_id").cast("long").alias("capture_id"), F.col("url").cast("string").alias("url"),
                            F.coalesce(F.col("payload").cast("string"), F.lit("")).alias("payload")) \
@@ -62,6 +70,7 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
         return F.concat(F.lit("urn:capture:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"),
                         F.col("digest"))
 
+    dated = F.lit(f"WARC-Date: {(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}{BREAK}")
     own = name(F.col("capture_id"))
     original = F.when(~F.col("capture_id").eqNullSafe(F.col("first_id")),
                       name(F.col("first_id")))
@@ -72,11 +81,12 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
                           "Content-Length: "), F.octet_length("payload").cast("string"), F.lit(RECORD_END))
     digest = _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")))
     refers = _field("WARC-Refers-To", F.concat(F.lit("<"), original, F.lit(">")))
-    request = _record("request", F.concat(own, F.lit(":request")), [uri, with_response],
+    profile = _field("WARC-Profile", F.lit(SAME_PAYLOAD))
+    request = _record("request", F.concat(own, F.lit(":request")), [dated, uri, with_response],
                       F.concat(F.lit("GET "), F.coalesce(F.regexp_replace("url", r"\s+", "%20"), F.lit("/")), F.lit(f" HTTP/1.1{RECORD_END}")))
-    response = F.when(original.isNull(), _record("response", own, [uri, digest], F.concat(http, F.col("payload")))) \
-        .otherwise(_record("revisit", own, [uri, digest, refers], http))
-    metadata = _record("metadata", F.concat(own, F.lit(":metadata")), [uri, with_response],
+    response = F.when(original.isNull(), _record("response", own, [dated, uri, digest], F.concat(http, F.col("payload")))) \
+        .otherwise(_record("revisit", own, [dated, uri, digest, refers, profile], http))
+    metadata = _record("metadata", F.concat(own, F.lit(":metadata")), [dated, uri, with_response],
                        _field("capture-id", F.col("capture_id").cast("string")))
     rows.select(F.concat_ws(RECORD_END, request, response, metadata)) \
         .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)

@@ -55,9 +55,11 @@ FAMILIES = (
 #: Forms of a notice in order of priority: form, confidence.  {n} is a name, {v} a version.
 #: "Licensed under" needs no word "license" after the name; "cc by" there is not the start of "cc by nc".
 VERSIONED_FORMS = (
-    (r"licensed under (?:the |an? )?(?:terms of (?:the )?)?{n} (?:licen[sc]e )?(?:version |v)?{v}", 1.0),
+    (r"licensed under (?:the |an? )?(?:terms of (?:the )?)?{n} (?:licen[sc]e )?(?:version |v ?)?{v}"
+     r"(?: (?:international |unported )?licen[sc]e)?", 1.0),
     (r"spdx licen[sc]e identifier {n} {v}", 1.0),
-    (r"{n} licen[sc]e (?:version |v)?{v}", 0.9),
+    (r"{n} licen[sc]e (?:version |v ?)?{v}", 0.9),
+    (r"{n} {v} (?:international |unported )?licen[sc]e", 0.9),
     (r"licen[sc]e {n} {v}", 0.7),
 )
 PLAIN_FORMS = (
@@ -101,19 +103,24 @@ class Signature:
 
 
 def build_signatures() -> list[Signature]:
-    """All rules, the most telling first: passages, then notices with a version, then without."""
+    """All rules, the most telling first: passages, then notices with a version, then without.
+
+    Within a form, long names come first, as "lesser general public" also holds "general public".  A
+    version is whole: "2" is not the start of "2 1".
+    """
+    families = sorted(((label, name, version) for label, names, versions in FAMILIES
+                       for version in versions.split("|") for name in names.split("|")),
+                      key=lambda family: -len(family[1].split()))
+    families_without_versions = list(dict.fromkeys((label, name, "") for label, name, _ in families))
     found = [(label, words, words.split()[:4], 1.0) for label, words in PASSAGES]
     for forms, versioned in ((VERSIONED_FORMS, True), (PLAIN_FORMS, False)):
         for form, confidence in forms:
-            for label, names, versions in FAMILIES:
-                for version in versions.split("|") if versioned else [""]:
-                    if versioned and not version:
-                        continue
-                    for name in names.split("|"):
-                        pattern = form.replace("{n}", name).replace("{v}", version)
-                        number = version.replace(" clause", "-clause").replace(" ", ".")
-                        shown = f"{label}-{number}" if versioned else label
-                        found.append((shown, pattern, name.split(), confidence))
+            for label, name, version in families if versioned else families_without_versions:
+                if versioned and not version:
+                    continue
+                pattern = form.replace("{n}", name).replace("{v}", f"{version}(?! [0-9] )")
+                number = version.replace(" clause", "-clause").replace(" ", ".")
+                found.append((f"{label}-{number}" if versioned else label, pattern, name.split(), confidence))
     return [Signature(label, re.compile(f"(?<= ){pattern}(?= )".encode()),
                       frozenset(w.encode() for w in keys), rank, confidence)
             for rank, (label, pattern, keys, confidence) in enumerate(found)]

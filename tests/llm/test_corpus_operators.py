@@ -31,6 +31,9 @@ def test_archives_round_trip(spark, tmp_path):
     digest = base64.b32encode(hashlib.sha1("same é".encode()).digest()).decode()
     assert kinds["3"].response.payload_digest == "sha1:" + digest
     assert all(r.request and r.metadata for r in got)
+    for record in archives.read_records(spark, str(tmp_path / "warc")).collect():
+        assert re.search(r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", record.header)
+        assert ("WARC-Profile: " in record.header) == (record.record_type == "revisit")
 
 
 def _brute_repeats(text):
@@ -272,6 +275,11 @@ def test_licenses(spark):
     ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc-4.0", 1.0),
     ("Licensed under CC BY-NC.", "cc-by-nc", 0.7),
     ("under the CC BY-NC license", "cc-by-nc", 0.7),
+    ("GNU Lesser General Public License version 2.1", "lgpl-2.1", 0.9),
+    ("the GNU Lesser General Public License", "lgpl", 0.7),
+    ("BSD 3-Clause License", "bsd-3-clause", 0.9),
+    ("Creative Commons Attribution 4.0 International License", "cc-by-4.0", 0.9),
+    ("Mozilla Public License, v. 2.0", "mpl-2.0", 0.9),
 ])
 def test_short_license_notices(text, label, confidence):
     _, _, found = licenses.Scanner().scan(text)
