@@ -86,6 +86,10 @@ def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.item_vectors(valid(spark, data_dir))
 
 
+def item_vectors_chunked(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    return enc.item_vectors_chunked(valid(spark, data_dir), size)
+
+
 def center_ratings(spark: SparkSession, data_dir: str, element: str = "user_id") -> DataFrame:
     return enc.center_ratings(valid(spark, data_dir), element)
 
