@@ -181,10 +181,9 @@ def true_ranking(r: DataFrame) -> DataFrame:
                   .select(*cols, (F.col("_above") + F.col("_w")).cast("int").alias("true_rank")))
 
 
-def _dcg_sum(rows: DataFrame, value: str, top: int) -> DataFrame:
-    best = top_k(rows, ["user_id"], [F.col(value).desc(), F.col("movie_id").desc()], top, "_p")
+def _dcg_sum(rows: DataFrame, value: str) -> DataFrame:
     gain = (F.pow(F.lit(2.0), F.col(value)) - 1) / F.log2(F.col("true_rank") + 1)
-    return best.groupBy("user_id").agg(F.sum(gain).alias("_dcg"))
+    return rows.groupBy("user_id").agg(F.sum(gain).alias("_dcg"))
 
 
 def dcg_tables(split_df: DataFrame, preds: DataFrame, top: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -192,7 +191,8 @@ def dcg_tables(split_df: DataFrame, preds: DataFrame, top: int = 10) -> tuple[Da
 
     ``split_df`` is R with ``split``; ``preds`` holds the test predictions.
     The mixed form uses the true rating on train rows and the prediction on
-    test rows, discounted by the true rank; the ideal uses true ratings.
+    test rows, discounted by the true rank; the ideal uses true ratings, so
+    its best rows are those with the first true ranks.
     """
     ranks = true_ranking(split_df.select("user_id", "movie_id", "rating"))
     p = preds.select("user_id", "movie_id", "prediction")
@@ -201,7 +201,8 @@ def dcg_tables(split_df: DataFrame, preds: DataFrame, top: int = 10) -> tuple[Da
                     .join(p, ["user_id", "movie_id"], "left")
                     .withColumn("_v", F.when(F.col("split") == "test", F.col("prediction"))
                                        .otherwise(F.col("rating"))))
-    return _dcg_sum(rows, "_v", top), _dcg_sum(rows, "rating", top)
+    best = top_k(rows, ["user_id"], [F.col("_v").desc(), F.col("movie_id").desc()], top, "_p")
+    return _dcg_sum(best, "_v"), _dcg_sum(ranks.where(F.col("true_rank") <= top), "rating")
 
 
 def dcg(split_df: DataFrame, preds: DataFrame, top: int = 10) -> DataFrame:
