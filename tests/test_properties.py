@@ -6,9 +6,11 @@ import shutil
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sparkrec.operators import split as sp
+from sparkrec.operators.ratings import invalid_reason
 from sparkrec.operators.sampling import sample_entities, sample_rows
 from sparkrec.plans import learned, models, preparation, profiling, reference_sql, splits
 from sparkrec.plans.common import valid
@@ -183,26 +185,55 @@ def test_cooccurrence_laws(spark):
     assert got.select("cluster").distinct().count() <= g.select("genre").distinct().count()
 
 
-def test_stream_ingest_in_batches_with_restarts(spark, tmp_path):
+def _fail(*_):
+    raise RuntimeError("stopped before the commit")
+
+
+def test_stream_ingest_in_batches_with_restarts(spark, tmp_path, monkeypatch):
     d = data_dir("odd")
     work = str(tmp_path)
     raw = spark.read.parquet(os.path.join(d, "ratings.parquet"))
     src = os.path.join(work, "src")
     parts = raw.randomSplit([1.0] * 4, seed=3)
     for i, p in enumerate(parts):
-        p.write.parquet(os.path.join(work, f"part{i}"))
+        p.coalesce(1).write.parquet(os.path.join(work, f"part{i}"))
     base = os.path.join(work, "tables")
     os.makedirs(src)
-    # The files arrive in four steps; the stream stops and restarts after each.
+    # The files arrive in four steps; the stream stops and restarts after each.  In the second
+    # step the batch first fails after its buckets are written, and the restart replays it.
     for i in range(4):
         for name in os.listdir(os.path.join(work, f"part{i}")):
             if name.endswith(".parquet"):
                 shutil.copy(os.path.join(work, f"part{i}", name), os.path.join(src, f"{i}-{name}"))
+        if i == 1:
+            with monkeypatch.context() as m:
+                m.setattr(F, "count_if", _fail)
+                with pytest.raises(StreamingQueryException):
+                    st.run_ingest(spark, src, base, max_files_per_trigger=1)
         st.run_ingest(spark, src, base, max_files_per_trigger=1)
-    st.run_ingest(spark, src, base, max_files_per_trigger=1)
     tables = st.StreamTables(base)
+    # A batch that is delivered again after its commit changes nothing.
+    st.upsert_batch(tables, raw, 0)
     assert_same(st.clean_table(spark, tables), duck(reference_sql.load("stream_ingest_ratings"), d))
     assert_same(st.movie_activity(spark, tables), duck(reference_sql.load("stream_movie_activity"), d))
+    assert st.quarantined(spark, tables).count() == raw.where(invalid_reason().isNotNull()).count()
+
+
+def test_stream_rewrites_only_touched_buckets(spark, tmp_path):
+    # Ratings made up for the test.
+    tables = st.StreamTables(str(tmp_path))
+    schema = "user_id long, movie_id long, rating double, rated_at timestamp"
+    many = spark.range(200).selectExpr("id AS user_id", "1L AS movie_id", "3.0D AS rating",
+                                       "TIMESTAMP '2020-01-01' AS rated_at")
+    st.upsert_batch(tables, many, 0, buckets=16)
+    before = set(st.clean_table(spark, tables).inputFiles())
+    st.upsert_batch(tables, many.where("user_id = 7").withColumn("rating", F.lit(5.0))
+                    .withColumn("rated_at", F.expr("rated_at + INTERVAL 1 DAY")), 1, buckets=99)
+    st.upsert_batch(tables, spark.createDataFrame([], schema), 2)
+    clean = st.clean_table(spark, tables)
+    assert len(before - set(clean.inputFiles())) == 1
+    assert clean.count() == 200
+    assert [r["user_id"] for r in clean.where("rating = 5").collect()] == [7]
 
 
 def test_truncated_svd_matches_dense(spark):
