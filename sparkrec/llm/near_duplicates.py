@@ -4,17 +4,18 @@ Two fingerprints are linked if few of their 64 bits differ.  The bits form a rin
 If two fingerprints differ in at most ``distance`` bits, some segment starts a chain in which
 every first k segments together differ in at most ``k * distance / segments`` bits.  So the
 first segments of that chain are equal, and one half of those with a budget of one bit is equal
-too: only fingerprints that share such a key are compared.
+too: only fingerprints that share such a key meet.  Those that break a later budget of that chain
+are dropped before all their bits are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.batches import parts
@@ -56,14 +57,20 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
         .mapInArrow(sign, "row_id long, fingerprint long")
 
 
+def _mask(start: int, places: Iterable[int], segments: int) -> int:
+    """The bits of a chain's segments at ``places``, as a signed integer."""
+    width = 64 // segments
+    mask = sum(((1 << width) - 1) << ((start + k) % segments * width) for k in places)
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
 def chain_keys(distance: int, segments: int = SEGMENTS) -> list[tuple[int, int]]:
-    """Pairs (number, mask) of the bit sets of which linked fingerprints share at least one.
+    """Pairs (start, mask): for some chain's start, linked fingerprints share the bits of the mask.
 
     A chain's first k segments may differ in floor(k * distance / segments) bits.  While that is
     0 they are equal.  The segments up to the next budget of 2 hold one difference at most, so
     one half of them is equal.
     """
-    width = 64 // segments
     budget = [k * distance // segments for k in range(1, segments + 1)]
     equal = [k for k in range(segments) if budget[k] == 0]
     single = [k for k in range(segments) if budget[k] == 1]
@@ -71,14 +78,23 @@ def chain_keys(distance: int, segments: int = SEGMENTS) -> list[tuple[int, int]]
         raise ValueError("more segments than differing bits are needed")
     middle = len(single) // 2
     halves = [single[:middle], single[middle:]] if middle else [[]]
-    masks = []
-    for start in range(segments):
-        for half in halves:
-            mask = 0
-            for k in (*equal, *half):
-                mask |= ((1 << width) - 1) << ((start + k) % segments * width)
-            masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    return list(enumerate(dict.fromkeys(masks)))
+    return [(start, _mask(start, (*equal, *half), segments)) for start in range(segments) for half in halves]
+
+
+def keeps_budgets(differing: Column, key: Column, distance: int, segments: int = SEGMENTS) -> Column:
+    """Whether the ``differing`` bits of two fingerprints keep every budget of a key's chain.
+
+    ``key`` is the place in ``chain_keys``.  A budget is checked where it is about to grow, and the
+    last one covers all bits.
+    """
+    starts = [start for start, _ in chain_keys(distance, segments)]
+    kept = F.lit(True)
+    for k in range(1, segments):
+        budget = k * distance // segments
+        if (k + 1) * distance // segments > budget:
+            masks = F.array(*[F.lit(_mask(start, range(k), segments)).cast("long") for start in starts])
+            kept &= F.bit_count(differing.bitwiseAND(F.get(masks, key))) <= budget
+    return kept & (F.bit_count(differing) <= distance)
 
 
 def links(prints: DataFrame, distance: int = 2, segments: int = SEGMENTS) -> DataFrame:
@@ -87,8 +103,8 @@ def links(prints: DataFrame, distance: int = 2, segments: int = SEGMENTS) -> Dat
     Each pair appears once or more.  Copies of one fingerprint are one row here, so that a large
     group of copies costs no more than a single document.
     """
-    keys = F.array(*[F.struct(F.lit(n).alias("n"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                     for n, m in chain_keys(distance, segments)])
+    keys = F.array(*[F.struct(F.lit(n).alias("n"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
+                     for n, (_, mask) in enumerate(chain_keys(distance, segments))])
     keyed = prints.select("fingerprint").distinct() \
         .select("fingerprint", F.explode(keys).alias("key")) \
         .select("fingerprint", "key.n", "key.bits")
@@ -96,7 +112,7 @@ def links(prints: DataFrame, distance: int = 2, segments: int = SEGMENTS) -> Dat
     right = keyed.withColumnRenamed("fingerprint", "b")
     return left.join(right, ["n", "bits"]) \
         .where((F.col("a") < F.col("b"))
-               & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)) \
+               & keeps_budgets(F.col("a").bitwiseXOR(F.col("b")), F.col("n"), distance, segments)) \
         .select("a", "b")
 
 
