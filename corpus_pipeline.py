@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or voted bad by the quality rules."""
-    measured = quality.measure(_wrapped(docs))
+    measured = materialize(quality.measure(_wrapped(docs)).drop("text"), "measures")
     model = quality.fit_label_model(measured)
     return quality.judge(measured, model).where("kept").select("document.*")
 
