@@ -13,6 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrec.functions.expressions import round9
+from sparkrec.operators.ranking import top_k
+
 
 def uniform_membership(clusters: DataFrame) -> DataFrame:
     """Weight 1 / (number of distinct clusters of the movie) for each of them."""
@@ -74,6 +77,39 @@ def soft_membership(vectors: DataFrame, centroids: list[list[float]], k_prime: i
                        (F.col("_pos") == 0).alias("is_main"))
 
 
+def audience_membership(ratings: DataFrame, clusters: DataFrame, k_prime: int = 3,
+                        penalty: float = 1.0) -> DataFrame:
+    """Weights of every rated movie in the genre clusters whose audience is most like its own.
+
+    A movie is the vector of its users' ratings and a cluster the mean vector of its rated movies.
+    With d the cosine distance to a cluster and m the movie's largest one, s = exp(-penalty d / m)
+    (1 if m < 1e-8); the k' largest s are kept (rounded to 9 decimals; ties to the first name) and
+    divided by their sum.  ``labelled`` tells whether ``clusters`` has the movie in that cluster.
+
+    A mean and a sum point the same way, so a cluster is kept as each user's sum of ratings in it:
+    at most one row per user and genre.
+    """
+    labels = clusters.select("movie_id", "cluster").distinct()
+    tastes = (ratings.join(labels, "movie_id").groupBy("user_id", "cluster")
+              .agg(F.sum("rating").alias("_taste")))
+    centers = tastes.groupBy("cluster").agg(F.sqrt(F.sum(F.col("_taste") * F.col("_taste"))).alias("_nc"))
+    shared = (ratings.join(tastes, "user_id").groupBy("movie_id", "cluster")
+              .agg(F.sum(F.col("rating") * F.col("_taste")).alias("_dot")))
+    movies = ratings.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("_nm"))
+    # One row per movie and genre, so a movie without a common rater has a distance as well.
+    apart = (movies.crossJoin(centers).join(shared, ["movie_id", "cluster"], "left")
+             .withColumn("_d", 1 - F.coalesce("_dot", F.lit(0.0)) / (F.col("_nm") * F.col("_nc"))))
+    most = F.max("_d").over(Window.partitionBy("movie_id"))
+    scored = apart.select("movie_id", "cluster", F.when(most < 1e-8, F.lit(1.0))
+                          .otherwise(F.exp(-F.lit(float(penalty)) * F.col("_d") / most)).alias("_s"))
+    kept = top_k(scored, ["movie_id"], [round9("_s").desc(), F.col("cluster").asc()], k_prime)
+    total = F.sum("_s").over(Window.partitionBy("movie_id"))
+    return (kept.withColumn("weight", F.col("_s") / total)
+            .join(labels.withColumn("labelled", F.lit(True)), ["movie_id", "cluster"], "left")
+            .select("movie_id", "cluster", "weight", (F.col("rank") == 1).alias("is_main"),
+                    F.coalesce("labelled", F.lit(False)).alias("labelled")))
+
+
 def training_clusters(membership: DataFrame, fit_all: bool = False) -> DataFrame:
     """Where each movie trains: every kept cluster if ``fit_all``, else its main one."""
     m = membership if fit_all else membership.filter(F.col("is_main"))

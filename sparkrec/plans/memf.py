@@ -13,7 +13,7 @@ from sparkrec.operators import factors as fx
 from sparkrec.operators import membership as mb
 from sparkrec.operators.catalog import cluster_numbers, genre_clusters
 from sparkrec.operators.ratings import train_test
-from sparkrec.plans.common import holdout, valid
+from sparkrec.plans.common import holdout, valid, valid_table
 from sparkrec.sources.tables import read_genre_rows, read_movies
 
 COLS = ["user_id", "movie_id", "rating"]
@@ -34,6 +34,11 @@ def rarity_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return mb.rarity_membership(_genres(spark, data_dir))
 
 
+def genres_by_audience(spark: SparkSession, data_dir: str, k_prime: int = 3, penalty: float = 1.0) -> DataFrame:
+    """Genre weights of every rated movie by who rated it, beside what its labels say."""
+    return mb.audience_membership(valid_table(spark, data_dir), _genres(spark, data_dir), k_prime, penalty)
+
+
 def standin_membership(movies: DataFrame, k_prime: int = 3, penalty: float = 1.0) -> DataFrame:
     """Soft membership of every movie to the stand-in centroids (the smallest ids' vectors)."""
     vectors = movies.select("movie_id", fx.standin_vector("movie_id").alias("vector"))
