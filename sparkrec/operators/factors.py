@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import dot, standin_factor
 from sparkrec.operators.baseline import fit_baseline
+from sparkrec.session import materialize
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,29 @@ def cluster_biases(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return means, side("user_id", "b_u", "n_u"), side("movie_id", "b_i", "n_i")
 
 
+def learned_biases(train: DataFrame, penalty: float = 3.0, steps: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-cluster biases fitted to each other, in the form of ``cluster_biases``.
+
+    The user biases are fitted to what the movie biases leave and the other way round, ``steps``
+    times.  ``penalty`` acts like so many further ratings at the cluster's mean: a user or movie with
+    few ratings keeps a small bias, which predicts new ratings better than its plain mean.
+    """
+    means = materialize(train.groupBy("cluster").agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")),
+                        "cluster_means")
+    off = materialize(train.join(means, "cluster").select(
+        "cluster", "user_id", "movie_id", (F.col("rating") - F.col("mu")).alias("_off")), "cluster_offsets")
+
+    def fit(key: str, bias: str, n: str, left: Column, rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy("cluster", key).agg(
+            (F.sum(left) / (F.count(F.lit(1)) + F.lit(penalty))).alias(bias), F.count(F.lit(1)).alias(n)), bias)
+
+    users = fit("user_id", "b_u", "n_u", F.col("_off"), off)
+    for _ in range(steps):
+        movies = fit("movie_id", "b_i", "n_i", F.col("_off") - F.col("b_u"), off.join(users, ["cluster", "user_id"]))
+        users = fit("user_id", "b_u", "n_u", F.col("_off") - F.col("b_i"), off.join(movies, ["cluster", "movie_id"]))
+    return means, users, movies
+
+
 def biases_as_rows(means: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """The per-cluster baselines as rows ``cluster, side, id, value, n_ratings``."""
     g = means.select("cluster", F.lit("global").alias("side"), F.lit(None).cast("long").alias("id"),
