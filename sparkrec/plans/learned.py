@@ -86,9 +86,9 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 8, vectors: str
                     seed: int = 0) -> DataFrame:
     """Movies in k-means clusters: each movie's main cluster and distance, and the centroids.
 
-    ``vectors`` says what is clustered: "mf" or "svd" embeddings, or "sparse" rating rows.  A
-    centroid has a row without movie_id; its ``centroid`` maps dimensions (dense user indexes for
-    sparse rows) to values.
+    ``vectors`` says what is clustered: "mf" or "svd" embeddings, or "sparse" rating rows.  Rows
+    without movie_id are the centroids, one row for each dimension (a dense user index for sparse
+    rows) with its value, since a sparse centroid can have an entry for every user.
     """
     if vectors not in ("mf", "svd", "sparse"):
         raise ValueError(f"unknown vectors: {vectors}")
@@ -103,13 +103,11 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 8, vectors: str
         entries = spark.createDataFrame(
             [(c, i, v) for c, row in enumerate(cents) for i, v in enumerate(row)],
             "cluster int, dim long, value double")
-    points = entries.groupBy("cluster").agg(
-        F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("centroid"))
-    movies = assign.select("cluster", "movie_id", "distance",
-                           F.lit(None).cast("map<bigint,double>").alias("centroid"))
-    return movies.unionByName(points.select(
+    movies = assign.select("cluster", "movie_id", "distance", F.lit(None).cast("long").alias("dim"),
+                           F.lit(None).cast("double").alias("value"))
+    return movies.unionByName(entries.select(
         F.col("cluster").cast("int"), F.lit(None).cast("long").alias("movie_id"),
-        F.lit(None).cast("double").alias("distance"), "centroid"))
+        F.lit(None).cast("double").alias("distance"), "dim", "value"))
 
 
 def cooccurrence_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -51,15 +51,29 @@ def test_movie_vectors_and_their_clusters(spark, sides):
     assert np.allclose(points, np.stack(again[vectors.index].to_numpy()))
 
     rows = learned.kmeans_clusters(spark, d, k=4, seed=4).collect()
-    centers = {r["cluster"]: np.array([r["centroid"][i] for i in range(10)]) for r in rows if r["movie_id"] is None}
+    centers = {c: np.full(10, np.nan) for c in range(4)}
+    for r in rows:
+        if r["movie_id"] is None:
+            centers[r["cluster"]][r["dim"]] = r["value"]
     found = {r["movie_id"]: r for r in rows if r["movie_id"] is not None}
-    assert set(found) == set(vectors.index) and len(centers) == 4
+    assert set(found) == set(vectors.index) and len(rows) == len(found) + 4 * 10
     for movie, point in zip(vectors.index, points):
         distances = {c: np.linalg.norm(point - center) for c, center in centers.items()}
         assert found[movie]["distance"] == pytest.approx(min(distances.values()), abs=1e-6)
         assert distances[found[movie]["cluster"]] == pytest.approx(min(distances.values()), abs=1e-6)
 
 
+def test_sparse_centers_are_the_means_of_their_movies(spark, sides):
+    rows = learned.kmeans_clusters(spark, data_dir(SMALL), k=3, vectors="sparse").toPandas()
+    movies = rows[rows["movie_id"].notna()].set_index("movie_id")["cluster"]
+    entries = learned.sparse_rows(spark.createDataFrame(sides[0])).toPandas()
+    entries["cluster"] = entries["movie_id"].map(movies)
+    want = entries.groupby(["cluster", "user_idx"])["rating"].sum() / movies.value_counts().rename_axis("cluster")
+    got = rows[rows["movie_id"].isna()].set_index(["cluster", "dim"])["value"]
+    assert got.index.is_unique and len(got) == len(want)
+    assert np.allclose(got.sort_index(), want.sort_index())
+
+
 def test_cluster_models_have_their_own_means_and_ranks(spark, sides):
     d = data_dir(SMALL)
     clusters = genre_clusters(read_genre_rows(spark, d))
