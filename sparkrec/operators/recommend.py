@@ -3,22 +3,23 @@
 Scoring every user against every movie is quadratic.  When a model's score
 splits as ``c_u + m(class_u, i)`` -- a per-user constant plus a movie term
 shared by a class of users -- every user of a class ranks movies the same
-way.  A user's k best unseen movies then lie among the first ``k + h`` movies
-of the class's order, ``h`` being the user's history size, so candidates are
-``sum(k + h_u)`` rows: linear in the ratings.  The bias baseline has a single
-class (``c_u = mu + b_u``, ``m = b_i``); a factor model whose user factors take
-few distinct values has one class per value.
+way.  A user's k best unseen movies are then the first k places of the class's
+order that the user's history leaves free.  They are found from the places
+alone, so only k candidates per user are joined to movies.  The bias baseline
+has a single class (``c_u = mu + b_u``, ``m = b_i``); a factor model whose user
+factors take few distinct values has one class per value.
 
 Scores are compared after rounding to 9 decimals and ties go to the smaller
-movie_id.  Rounding can reorder movies whose terms lie within 2e-9 of each
-other, so each user's window is widened to every movie within that band of
-its boundary movie.  Movies beyond the band score strictly lower for the user
-than all movies in the window, which already holds k unseen ones.
+movie_id.  Movies with the same term stand in the order of their ids, for every
+user.  Rounding can also make terms equal that lie within 2e-9 of each other, so
+the first k free places of every other term within that band of a user's last
+candidate are candidates too.  There are few such terms, however many movies
+share one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import NO_GENRES, round9, standin_dot
@@ -35,37 +36,47 @@ def top_k_unseen(user_terms: DataFrame, movie_terms: DataFrame, history: DataFra
                  k: int) -> DataFrame:
     """The k best movies per user, by ``c_u + m`` over the movies of the user's class.
 
-    ``user_terms``: user_id, cls, c_u, n_u (history rows among the candidates).
+    ``user_terms``: user_id, cls, c_u.
     ``movie_terms``: cls, movie_id, m (one row per candidate movie and class).
     ``history``: (user_id, movie_id) pairs that are excluded.
     Returns user_id, rank, movie_id, score.
     """
-    terms = movie_terms.withColumn("_rm", F.round("m", 9))
-    ranked = rank_within(terms, ["cls"], -F.col("_rm"), tiebreak=[F.col("movie_id").asc()],
-                         rank_col="_g")
-    # The ranked movie list feeds three joins below; it is written once to the
+    ranked = rank_within(movie_terms.select("cls", "movie_id", "m"), ["cls"], -F.col("m"),
+                         tiebreak=[F.col("movie_id").asc()], rank_col="_g")
+    # The ranked movie list feeds four joins below; it is written once to the
     # shared folder so its ranking plan runs once.
-    ranked = materialize(ranked.withColumn("_fb", F.round(F.col("_rm") * 1e9).cast("long")),
-                         "ranked_movies")
-    sizes = ranked.groupBy("cls").agg(F.max("_g").alias("_M"))
-
-    who = (user_terms.join(sizes, "cls")
-                     .withColumn("_L", F.least(F.col("_M"), F.col("n_u") + k)))
-    boundary = who.join(ranked.select("cls", F.col("_g").alias("_L"), F.col("_fb").alias("_fbT")),
-                        ["cls", "_L"])
-    last_by_fb = ranked.groupBy("cls", "_fb").agg(F.max("_g").alias("_gmax"))
-    widened = (boundary.select("user_id", "cls", "_L",
-                               F.explode(F.sequence(F.col("_fbT") - _BAND, F.col("_fbT"))).alias("_fb"))
-                       .join(last_by_fb, ["cls", "_fb"])
-                       .groupBy("user_id", "cls")
-                       .agg(F.greatest(F.max("_L"), F.max("_gmax")).alias("_W")))
-
-    cands = (widened.join(who.select("user_id", "c_u"), "user_id")
-                    .select("user_id", "cls", "c_u",
-                            F.explode(F.sequence(F.lit(1).cast("long"), F.col("_W"))).alias("_g"))
-                    .join(ranked.select("cls", "_g", "movie_id", "m"), ["cls", "_g"])
-                    .join(history.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
-    scored = cands.withColumn("score", F.col("c_u") + F.col("m"))
+    ranked = materialize(ranked.withColumn("_fb", F.round(F.round("m", 9) * 1e9).cast("long")), "ranked_movies")
+    terms = ranked.groupBy("cls", "m", "_fb").agg(F.min("_g").alias("_from"), F.max("_g").alias("_to"))
+    sizes = terms.groupBy("cls").agg(F.max("_to").alias("_M"))
+
+    who = user_terms.select("user_id", "cls", "c_u").join(sizes, "cls")
+    seen = (history.select("user_id", "movie_id").join(who.select("user_id", "cls"), "user_id")
+                   .join(ranked.select("cls", "movie_id", "_g"), ["cls", "movie_id"])
+                   .groupBy("user_id").agg(F.collect_list("_g").alias("_seen")))
+
+    def free(first: Column, last: Column) -> Column:
+        """The first k places from ``first`` to ``last`` that the user has not seen."""
+        taken = F.size(F.filter("_seen", lambda g: (g >= first) & (g <= last)))
+        places = F.sequence(first, F.least(last, first + taken + (k - 1)))
+        return F.slice(F.array_except(places, "_seen"), 1, k)
+
+    who = (who.join(seen, "user_id", "left")
+              .withColumn("_seen", F.coalesce("_seen", F.array().cast("array<long>")))
+              .withColumn("_free", free(F.lit(1).cast("long"), F.col("_M"))))
+    # For each term: the places of the other terms just below it.
+    below = terms.select("cls", F.col("m").alias("_m"), "_from", "_to",
+                         F.explode(F.sequence(F.col("_fb"), F.col("_fb") + _BAND)).alias("_fb"))
+    near = (terms.select("cls", "m", "_fb", F.col("_from").alias("_first"), F.col("_to").alias("_last"))
+                 .join(below, ["cls", "_fb"]).where("_m < m").groupBy("cls", "_first", "_last")
+                 .agg(F.collect_list(F.struct("_from", "_to")).alias("_near")))
+    near = materialize(near.select("cls", "_near", F.explode(F.sequence("_first", "_last")).alias("_end")),
+                       "near_terms")
+    more = F.flatten(F.transform("_near", lambda t: free(t["_from"], t["_to"])))
+    wide = (who.withColumn("_end", F.array_max("_free")).join(near, ["cls", "_end"], "left")
+               .select("user_id", "cls", "c_u", F.explode(F.when(F.col("_near").isNull(), F.col("_free"))
+                                                           .otherwise(F.array_union("_free", more))).alias("_g")))
+    scored = (wide.join(ranked.select("cls", "_g", "movie_id", "m"), ["cls", "_g"])
+                  .withColumn("score", F.col("c_u") + F.col("m")))
     best = top_k(scored, ["user_id"], [round9("score").desc(), F.col("movie_id").asc()], k)
     return best.select("user_id", "rank", "movie_id", "score")
 
