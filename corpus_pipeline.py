@@ -32,7 +32,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    rows = materialize(_wrapped(docs).withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    rows = materialize(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_id")),
+                       "rows").withColumn("text", F.col("document.text"))
     kept = near_duplicates.group_near_duplicates(rows).where("row_id = component_id").select("row_id")
     return rows.join(kept, "row_id", "left_semi").select("document.*")
 
@@ -42,7 +43,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir:
 
     ``ledger_dir`` keeps what has been scanned, so that the next run scans only new texts.
     """
-    rows = _wrapped(docs)
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("document"), "text")
     found = secrets.join_findings(rows, secrets.update_ledger(rows, ledger_dir or output_dir(spark, "secret-ledger")))
     clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("findings")))
     changed = {"text": F.col("text")}
