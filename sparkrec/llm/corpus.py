@@ -39,15 +39,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_dir(spark, "archives")
     archives.write_archives(table(spark, data_dir, "pages").selectExpr(
         "page_id AS capture_id", "url", "html AS payload"), folder)
-    captures = archives.assemble_transactions(archives.read_records(spark, folder))
-    http = F.substring_index(F.col("response.block").cast("string"), archives.RECORD_END, 1)
+    # Of a response, the report needs the HTTP header and not the page, which need not travel again.
+    http = F.substring_index(F.col("block").cast("string"), archives.RECORD_END, 1)
+    records = archives.read_records(spark, folder).withColumn("block", http).drop("header")
+    captures = archives.assemble_transactions(records)
 
     def page(record_id: str) -> Column:
         return F.regexp_extract(record_id, r"^urn:capture:(-?\d*):", 1).try_cast("long")
 
     return captures.select(
         page("response.record_id").alias("page_id"),
-        F.regexp_extract(http, r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
+        F.regexp_extract("response.block", r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
         F.substring_index("response.payload_digest", ":", -1).alias("payload_digest"),
         F.col("response.record_type").alias("record_type"),
         page("response.refers_to").alias("refers_to"),

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sparkrec.llm import archives, digests, language, licenses, near_duplicates, quality, secrets, toxicity
+from sparkrec.llm import archives, corpus, digests, language, licenses, near_duplicates, quality, secrets, toxicity
 
 DOCS = "doc_id long, text string"
 
@@ -309,3 +309,13 @@ def test_digests_tell_edits_from_other_texts(spark):
     a, b, half = (digests.digest(t.encode(), ranks) for t in (one, other, one[:len(one) // 2] + other[:len(one) // 2]))
     assert digests.likeness(a, a) == 1
     assert digests.likeness(a, b) < 0.15 < 0.3 < digests.likeness(a, half) < 0.8
+
+
+def test_the_archive_report_moves_no_pages(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://a.example/", "x" * 5000), (2, None, None)], "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    seen, assemble = [], archives.assemble_transactions
+    monkeypatch.setattr(archives, "assemble_transactions", lambda records: seen.append(records) or assemble(records))
+    got = {r.page_id: r for r in corpus.archived_pages(spark, str(tmp_path)).collect()}
+    assert (got[1].payload_bytes, got[2].payload_bytes, got[1].record_type) == (5000, 0, "response")
+    assert seen[0].agg(F.max(F.octet_length("block"))).first()[0] < 1000
