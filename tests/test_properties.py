@@ -294,3 +294,12 @@ def test_factorization_beats_baseline_on_planted_taste(spark):
         "mf": mt.rmse(model.predict(test)).first()["rmse"],
     }
     assert err["mf"] < err["baseline"] < err["mean"], err
+
+
+def test_learning_curve_copies_no_rating_per_fraction(spark):
+    from sparkrec.operators.tuning import learning_curve_baseline
+
+    rows = spark.range(3000).selectExpr("id % 100 AS user_id", "id DIV 100 AS movie_id", "(id % 10 + 1) / 2.0D AS rating")
+    curve = learning_curve_baseline(rows, [0.25, 0.5, 1.0])
+    assert "explode(" not in curve._jdf.queryExecution().toString()
+    assert [(r.fraction, r.n_rows, r.rmse > 0) for r in curve.collect()] == [(0.25, 750, True), (0.5, 1500, True), (1.0, 3000, True)]
