@@ -26,7 +26,7 @@ from sparkrec.functions.expressions import NO_GENRES, round9, standin_dot
 from sparkrec.operators.baseline import BaselineModel, fit_baseline
 from sparkrec.operators.catalog import genre_names
 from sparkrec.operators.ranking import rank_within, top_k
-from sparkrec.session import materialize
+from sparkrec.session import materialize, parts_for
 
 # Width of the rounding band, in units of 1e-9 of a movie term.
 _BAND = 3
@@ -50,9 +50,13 @@ def top_k_unseen(user_terms: DataFrame, movie_terms: DataFrame, history: DataFra
     sizes = terms.groupBy("cls").agg(F.max("_to").alias("_M"))
 
     who = user_terms.select("user_id", "cls", "c_u").join(sizes, "cls")
+    # A task keeps its share of the ranked list and lets the ratings pass, without sorting them.
+    # Places are gathered in as many partitions as the ratings need.
+    parts = parts_for(history.sparkSession, history.count())
     seen = (history.select("user_id", "movie_id").join(who.select("user_id", "cls"), "user_id")
-                   .join(ranked.select("cls", "movie_id", "_g"), ["cls", "movie_id"])
-                   .groupBy("user_id").agg(F.collect_list("_g").alias("_seen")))
+                   .join(ranked.select("cls", "movie_id", "_g").hint("shuffle_hash"), ["cls", "movie_id"])
+                   .select("user_id", F.col("_g").cast("int").alias("_g")).repartition(parts, "user_id")
+                   .groupBy("user_id").agg(F.collect_list("_g").cast("array<long>").alias("_seen")))
 
     def free(first: Column, last: Column) -> Column:
         """The first k places from ``first`` to ``last`` that the user has not seen."""
