@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrec import session
-from sparkrec.operators import metrics
+from sparkrec.operators import metrics, ratings
+from sparkrec.operators.baseline import fit_baseline
 from sparkrec.plans import common
 
 
@@ -37,3 +38,12 @@ def test_written_ratings_need_no_shuffle_by_user(spark, folder):
     assert "Exchange" not in _plan(ranked)
     assert ranked.where("true_rank = 1").count() == 400
     assert len(spark.catalog.listTables()) == before
+
+
+def test_only_predictions_travel_for_the_ranking_measures(spark, folder):
+    split = common.holdout20(spark, folder)
+    train, test = ratings.train_test(split)
+    preds = fit_baseline(train).predict(test)
+    assert "Exchange hashpartitioning(user_id" not in _plan(metrics.user_dcg(split, preds))
+    assert "Exchange hashpartitioning(user_id" not in _plan(metrics.kendall_tau(preds))
+    assert metrics.dcg(split, preds).first()["n_users"] == 400
