@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.session import materialize
+from sparkrec.session import materialize, parts_for
 
 
-def _user_shares(ratings: DataFrame, values: DataFrame, penalty: float) -> DataFrame:
-    """Each user's shrunk mean of ``values`` (movie_id, v) over the movies that they rated."""
-    return ratings.join(values, "movie_id").groupBy("user_id") \
+def _user_shares(ratings: DataFrame, values: DataFrame, penalty: float, parts: int) -> DataFrame:
+    """Each user's shrunk mean of ``values`` (movie_id, v) over the movies that they rated.
+
+    Shares lie by user in ``parts`` partitions, like written ratings, which then stay in place to meet them.
+    """
+    return ratings.join(values, "movie_id").select("user_id", "v").repartition(parts, "user_id").groupBy("user_id") \
         .agg((F.sum("v") / (F.count("*") + penalty)).alias("share"))
 
 
@@ -28,11 +31,12 @@ def fit_joint_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float
                      most_steps: int = 200) -> tuple[float, DataFrame, DataFrame]:
     """``mu``, user biases (user_id, b_u) and movie biases (movie_id, b_i, n_i, mean_rating).
 
-    ``ratings`` has one row per user_id and movie_id.  Steps end when the equations' error is
-    ``tolerance`` of what it was at first.
+    ``ratings`` has one row per user_id and movie_id; each step reads it twice, so it should be a
+    written table.  Steps end when the equations' error is ``tolerance`` of what it was at first.
     """
     mu = ratings.agg(F.avg("rating")).first()[0] or 0.0
-    rows = materialize(ratings.select("user_id", "movie_id", (F.col("rating") - mu).alias("off")), "rating-offsets")
+    rows = ratings.select("user_id", "movie_id", (F.col("rating") - mu).alias("off"))
+    parts = parts_for(ratings.sparkSession, ratings.count())
     shrunk = rows.groupBy("user_id").agg((F.sum("off") / (F.count("*") + penalty)).alias("share"))
     state = rows.groupBy("movie_id").agg(F.count("*").alias("n_i"), F.sum("off").alias("off")) \
         .join(_movie_sums(rows, shrunk), "movie_id") \
@@ -48,7 +52,7 @@ def fit_joint_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float
     for _ in range(most_steps):
         if size <= tolerance ** 2 * first:
             break
-        shares = _user_shares(rows, state.select("movie_id", F.col("step").alias("v")), penalty)
+        shares = _user_shares(rows, state.select("movie_id", F.col("step").alias("v")), penalty, parts)
         moved = materialize(state.join(_movie_sums(rows, shares), "movie_id").withColumn(
             "change", (F.col("n_i") + penalty) * F.col("step") - F.col("total")).drop("total"), "movie-biases")
         length = size / total(moved, F.col("step") * F.col("change"))[0]
