@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.operators import split as sp
-from sparkrec.plans.common import holdout, valid
+from sparkrec.plans.common import holdout, valid, valid_table
 
 
 def stratified_split(spark: SparkSession, data_dir: str, stratum: str | None = "movie_id",
                      test_fraction: float = 0.15, seed: int = 0) -> DataFrame:
-    return sp.stratified_split(valid(spark, data_dir), stratum, test_fraction, seed)
+    return sp.stratified_split(valid_table(spark, data_dir), stratum, test_fraction, seed)
 
 
 def cold_entities(spark: SparkSession, data_dir: str, element: str = "movie_id") -> DataFrame:
@@ -22,17 +22,17 @@ def repair_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_small(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    return sp.split_small(valid(spark, data_dir), seed)
+    return sp.split_small(valid_table(spark, data_dir), seed)
 
 
 def split_sampled(spark: SparkSession, data_dir: str, seed: int = 0,
                   multiplier: float = 9.0) -> DataFrame:
-    return sp.split_sampled(valid(spark, data_dir), seed, multiplier)
+    return sp.split_sampled(valid_table(spark, data_dir), seed, multiplier)
 
 
 def split_full(spark: SparkSession, data_dir: str, seed: int = 0,
                multiplier: float = 2.0) -> DataFrame:
-    return sp.split_full(valid(spark, data_dir), seed, multiplier)
+    return sp.split_full(valid_table(spark, data_dir), seed, multiplier)
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0) -> DataFrame:

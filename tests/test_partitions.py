@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrec import session
-from sparkrec.operators import metrics, ratings
+from sparkrec.operators import metrics, ranking, ratings, split
 from sparkrec.operators.baseline import fit_baseline
 from sparkrec.plans import common
 
@@ -33,17 +33,36 @@ def test_partitions_follow_the_number_of_ratings(spark, folder):
 
 def test_written_ratings_need_no_shuffle_by_user(spark, folder):
     before = len(spark.catalog.listTables())
-    split = common.holdout20(spark, folder)
-    ranked = metrics.true_ranking(split)
+    held = common.holdout20(spark, folder)
+    ranked = metrics.true_ranking(held)
     assert "Exchange" not in _plan(ranked)
     assert ranked.where("true_rank = 1").count() == 400
     assert len(spark.catalog.listTables()) == before
 
 
 def test_only_predictions_travel_for_the_ranking_measures(spark, folder):
-    split = common.holdout20(spark, folder)
-    train, test = ratings.train_test(split)
+    held = common.holdout20(spark, folder)
+    train, test = ratings.train_test(held)
     preds = fit_baseline(train).predict(test)
-    assert "Exchange hashpartitioning(user_id" not in _plan(metrics.user_dcg(split, preds))
+    assert "Exchange hashpartitioning(user_id" not in _plan(metrics.user_dcg(held, preds))
     assert "Exchange hashpartitioning(user_id" not in _plan(metrics.kendall_tau(preds))
-    assert metrics.dcg(split, preds).first()["n_users"] == 400
+    assert metrics.dcg(held, preds).first()["n_users"] == 400
+
+
+def test_a_split_stays_in_place_when_rows_return_to_train(spark, folder):
+    r = common.valid_table(spark, folder)
+    done = split.split_small(r)
+    assert "Exchange hashpartitioning(user_id#" not in _plan(done)
+    sides = {x["split"]: x["count"] for x in done.groupBy("split").count().collect()}
+    assert sum(sides.values()) == 4000 and sides["test"] > 0
+
+
+def test_groups_have_few_buckets(spark):
+    """One group of 5,000 rows: its histogram is much shorter, and the quota is exact."""
+    rows = spark.range(5000).select(F.lit(1).alias("g"), "id")
+    flagged = ranking.flag_first(rows, ["g"], F.xxhash64("id"), lambda n: F.floor(n / 3), [F.col("id")],
+                                 hashed=True, parts=3)
+    first = {x["id"] for x in rows.orderBy(F.xxhash64("id"), "id").limit(1666).collect()}
+    assert {x["id"] for x in flagged.where("selected").collect()} == first
+    buckets = ranking._prepare_hashed(rows, ["g"], F.xxhash64("id"), 3).select(ranking._B).distinct().count()
+    assert buckets <= 64
