@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS as als
 from pyspark.sql import functions as F
 
 from sparkrec.operators import factors as fx
@@ -41,3 +42,11 @@ def test_factor_model_beats_the_baseline_on_new_ratings(spark):
     baseline = fit_baseline(train)
     assert _rmse(model.predict(train)) <= _rmse(baseline.predict(train))
     assert _rmse(model.predict(test)) < _rmse(baseline.predict(test)) - 0.05
+
+
+def test_every_step_frees_the_factors_dealt_before_it(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(mf, "ALS", lambda **settings: made.append(als(**settings)) or made[-1])
+    rows = spark.range(60).selectExpr("0 AS cluster", "id % 12 AS user_id", "id % 5 AS movie_id", "id % 4 + 1.0 AS rating")
+    mf.fit_factor_model(rows, rank=2, epochs=2)
+    assert [m.getCheckpointInterval() for m in made] == [1]
