@@ -57,6 +57,16 @@ def test_a_split_stays_in_place_when_rows_return_to_train(spark, folder):
     assert sum(sides.values()) == 4000 and sides["test"] > 0
 
 
+def test_a_sparse_sample_keeps_test_rows(spark, folder):
+    """Ten ratings for each movie: nine of each would be more than the whole test side."""
+    r = common.valid_table(spark, folder)
+    with pytest.raises(ValueError, match="return fraction"):
+        split.split_sampled(r)
+    done = split.split_sampled(r, most=0.5)
+    sides = {x["split"]: x["count"] for x in done.groupBy("split").count().collect()}
+    assert sum(sides.values()) == 4000 and sides["test"] > 0
+
+
 def test_groups_have_few_buckets(spark):
     """One group of 5,000 rows: its histogram is much shorter, and the quota is exact."""
     rows = spark.range(5000).select(F.lit(1).alias("g"), "id")
