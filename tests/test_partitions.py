@@ -1,5 +1,7 @@
 """Ratings lie by user, in as many partitions as their number asks for."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,20 @@ def test_a_split_stays_in_place_when_rows_return_to_train(spark, folder):
     assert sum(sides.values()) == 4000 and sides["test"] > 0
 
 
+def test_a_split_stays_in_place_when_many_rows_return(spark, folder):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        held = common.holdout20(spark, folder)
+        back = held.where("split = 'test' AND movie_id % 2 = 0")
+        done = split._move_to_train(held, back)
+        assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id#", _plan(done))
+        assert done.count() == 4000
+        assert done.where("split = 'test'").count() == held.where("split = 'test' AND movie_id % 2 = 1").count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_a_sparse_sample_keeps_test_rows(spark, folder):
     """Ten ratings for each movie: nine of each would be more than the whole test side."""
     r = common.valid_table(spark, folder)
